@@ -23,7 +23,12 @@ from tidemark.operators.pages import (
     record_columns,
     resolve_requests,
 )
+from tidemark.operators.normalize import drop_metadata
+from tidemark.operators.records import PAGE_TENANT, order_and_type, read_staged_records, stage_records
 from tidemark.plans import schedule
+from tidemark.plans.entities import ETAG_FIELD, LAYOUTS
+from tidemark.session import new_run_folder
+from tidemark.sinks.staging import Staging
 from tidemark.sources.landed import read_landed
 
 LARGE_TENANT = "7f3c0a12-5b8e-4d21-9a6f-0c4e8b1d2a77"
@@ -429,3 +434,74 @@ SELECT p.installation_id, p.entity, clean.last_clean_run, newest.newest_record,
 FROM pairs p LEFT JOIN clean USING (installation_id, entity) LEFT JOIN newest USING (installation_id, entity)
 LEFT JOIN cnt USING (installation_id, entity)
 """
+
+
+def drop_metadata_columns(spark: SparkSession, folder: str, entity: str = "Codes") -> DataFrame:
+    """Every field of an entity's records except the transport field ``odata.etag``.
+
+    Records are staged as JSON lines and read back with one inferred schema,
+    so every field of every page becomes a column; documented fields come
+    first in the API's order.  Dates stay text.
+    """
+    pages = _pages(spark, folder).filter(F.col("entity") == entity)
+    staging = Staging(spark, new_run_folder(spark, "drop_metadata_columns") + "/staging", fmt="text")
+    stage_records(staging, page_records(pages, page_columns=("page_id", "installation_id")))
+    records = order_and_type(read_staged_records(spark, staging), LAYOUTS.get(entity))
+    return drop_metadata(records.drop(PAGE_TENANT), [ETAG_FIELD])
+
+
+def _json_kind_rows(batches):
+    """Flattened (field, kind) pairs of each record; objects recurse, nulls are skipped."""
+    import json
+
+    import pandas as pd
+
+    def walk(prefix, obj, out):
+        for key, value in obj.items():
+            name = f"{prefix}.{key}" if prefix else key
+            if value is None:
+                continue
+            if isinstance(value, dict):
+                walk(name, value, out)
+            elif isinstance(value, bool):
+                out.append((name, "boolean"))
+            elif isinstance(value, (int, float)):
+                out.append((name, "number"))
+            elif isinstance(value, str):
+                out.append((name, "string"))
+            elif isinstance(value, list):
+                out.append((name, "array"))
+
+    for pdf in batches:
+        entities, fields, kinds, runs = [], [], [], []
+        for entity, run_at, text in zip(pdf["entity"], pdf["run_at"], pdf["rec"]):
+            record = json.loads(text)
+            if not isinstance(record, dict):
+                continue
+            pairs: list = []
+            walk("", record, pairs)
+            for field, kind in pairs:
+                entities.append(entity)
+                fields.append(field)
+                kinds.append(kind)
+                runs.append(run_at)
+        yield pd.DataFrame({"entity": entities, "field": fields, "kind": kinds, "run_at": runs})
+
+
+def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity, the flattened fields records carry, their JSON kinds, counts and first run.
+
+    Records are walked in Arrow batches on the executors (a small per-record
+    helper); counting and merging happen in Spark, with a partial aggregate
+    before the shuffle.
+    """
+    recs = page_records(_pages(spark, folder)).select("entity", "run_at", F.to_json("record").alias("rec"))
+    kinds = recs.mapInPandas(_json_kind_rows, "entity string, field string, kind string, run_at timestamp_ntz")
+    per_kind = kinds.groupBy("entity", "field", "kind").agg(
+        F.count(F.lit(1)).alias("n"), F.min("run_at").alias("first")
+    )
+    return per_kind.groupBy("entity", "field").agg(
+        F.array_sort(F.collect_list("kind")).alias("kinds"),
+        F.sum("n").cast("bigint").alias("records"),
+        F.min("first").alias("first_seen"),
+    )

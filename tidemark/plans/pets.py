@@ -390,3 +390,23 @@ UNION ALL
 SELECT 'promo_claims', ID, count(*)::BIGINT FROM wh_promo_claims
 WHERE ID IS NOT NULL AND ID NOT IN (SELECT id FROM pg_promo_claims WHERE id IS NOT NULL) GROUP BY ID
 """
+
+
+def change_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per landed run, approximate 50th, 90th and 99th percentiles of change age in hours.
+
+    ``percentile_approx`` keeps a fixed-size mergeable summary per run, so a
+    run of any size aggregates map-side; rank error is at most 1/accuracy.
+    """
+    batches = read_landed(spark, folder, "pet_batches")
+    stamped = F.coalesce("updated_at", "inserted_at")
+    lags = batches.filter(stamped.isNotNull()).select(
+        "run_at", hours_between(stamped, F.col("run_at")).alias("lag")
+    )
+    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
+    return lags.groupBy("run_at").agg(q.alias("q")).select(
+        "run_at",
+        F.col("q")[0].alias("p50_hours"),
+        F.col("q")[1].alias("p90_hours"),
+        F.col("q")[2].alias("p99_hours"),
+    )

@@ -7,6 +7,7 @@ executors, so a lost executor never takes staged data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,16 +29,26 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return jdir.get() if jdir.isDefined() else None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing staged data to a machine-local folder
-    would lose it with the executor that wrote it.
+    On a cluster it must be set: staged data written to a machine-local
+    folder would be lost with the executor that wrote it, so this raises.
+    A local-mode session without one (a laptop, a test) gets a fresh scratch
+    folder as its checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = _checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = _checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -40,6 +40,8 @@ class TableSpec:
     audit          source columns whose change puts a row in the lookback
     tombstone      removal-date column of API records
     timestamps     record fields that arrive as ISO text and are timestamps
+    layout         documented (field, type) pairs of API records; declared fields
+                   are columns even in a run whose records all lack them
     target         target table name; defaults to NAME_ENV upper-cased
     """
 
@@ -51,6 +53,7 @@ class TableSpec:
     tombstone: str | None = None
     timestamps: tuple[str, ...] = ()
     metadata_fields: tuple[str, ...] = ("odata.etag",)
+    layout: tuple[tuple[str, str], ...] = ()
     target: str | None = None
     extra: dict = field(default_factory=dict)
 
