@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 
 from tidemark.session import apply_recommended_conf
 
+# Python workers import test helpers (such as the made-up API transport) from here.
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_REPO, os.environ.get("PYTHONPATH")) if p)
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
