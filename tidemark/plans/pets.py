@@ -410,3 +410,25 @@ def change_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_00
         F.col("q")[1].alias("p90_hours"),
         F.col("q")[2].alias("p99_hours"),
     )
+
+
+def full_scan_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole promotion-claims source, every row once, types unchanged.
+
+    On landed Parquet the parallel split is by file ranges; against the live
+    database :func:`tidemark.sources.jdbc.read_table` splits by id ranges.
+    """
+    return read_landed(spark, folder, "pg_promo_claims")
+
+
+def incremental_scan_pets(spark: SparkSession, folder: str, clock=schedule.LATEST) -> DataFrame:
+    """Source rows inserted or updated within the lookback; the OR reaches the scan."""
+    return lookback_filter(read_landed(spark, folder, "pg_pets"), PET_AUDIT, clock.cutoff)
+
+
+FULL_SCAN_CLAIMS_SQL = "SELECT * FROM pg_promo_claims"
+
+INCREMENTAL_SCAN_PETS_SQL = """
+SELECT * FROM pg_pets
+WHERE inserted_at >= TIMESTAMP '2024-01-29 00:00:00' OR updated_at >= TIMESTAMP '2024-01-29 00:00:00'
+"""
