@@ -127,7 +127,9 @@ SCHEMA = "run_at timestamp_ntz, id bigint, updated_at timestamp_ntz, name string
 
 def _landed_runs():
     # Made-up extracts: overlapping runs, a replayed row, a late row, ties and nulls.
-    t = lambda h: dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)
+    def t(h):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)
+
     return [
         [(t(12), 1, t(1), "a"), (t(12), 2, t(2), "b"), (t(12), 3, None, "c")],
         [(t(24), 1, t(1), "a"), (t(24), 1, t(13), "a2"), (t(24), 4, t(20), "d"), (t(24), 4, t(20), "d")],
