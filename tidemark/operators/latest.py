@@ -87,16 +87,24 @@ def drop_superseded_literal(df: DataFrame, keys=("ID",), version: str = "UPDATED
     key or version never go; below the newest version every dated row goes;
     the newest version survives only when exactly one row holds it, so a tie
     for newest deletes all dated rows of that key.
+
+    Planned as a per-(key, version) count (partial aggregation map-side),
+    reduced to one summary row per key, joined back on the key: adaptive
+    execution can split a hot key's partition in that join, which it cannot
+    do for a window.
     """
     keys = list(keys)
-    w = Window.partitionBy(*[col(k) for k in keys])
-    newest = F.max(col(version)).over(w)
-    with_newest = df.withColumn("__newest", newest)
-    at_newest = F.sum(F.when(col(version) == F.col("__newest"), 1).otherwise(0)).over(w)
-    marked = with_newest.withColumn("__at_newest", at_newest)
+    keyed = df.filter(~_any_null(keys))
+    per_version = keyed.filter(col(version).isNotNull()).groupBy(*[col(k) for k in keys], col(version)).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    summary = per_version.groupBy(*[col(k) for k in keys]).agg(
+        F.max(col(version)).alias("__newest"), F.max_by("__n", col(version)).alias("__at_newest")
+    )
+    joined = keyed.join(summary, keys, "left")
     keep = (
-        _any_null(keys)
-        | col(version).isNull()
+        col(version).isNull()
         | ((col(version) == F.col("__newest")) & (F.col("__at_newest") == 1))
     )
-    return marked.filter(keep).drop("__newest", "__at_newest")
+    kept = joined.filter(keep).select(*[col(c) for c in df.columns])
+    return kept.unionByName(df.filter(_any_null(keys)))

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import pages as P
 from tidemark.functions.predicates import changed_since, ts_literal
 from tidemark.functions.time import minus_days, seconds_between
+from tidemark.operators.paging import page
 from tidemark.operators.pages import (
     LISTING_KEYS,
     annotate,
@@ -230,10 +231,8 @@ def ordered_page(
     pages = _run_pages(spark, folder, "all", entity="Invoices").filter(F.col("installation_id") == tenant)
     recs = record_columns(_live(page_records(pages)))
     distinct = recs.groupBy("id").agg(F.min("api_create_date").alias("api_create_date"))
-    head = distinct.orderBy(F.col("api_create_date").asc_nulls_last(), F.col("id").asc()).limit(skip + top)
-    w = Window.orderBy(F.col("api_create_date").asc_nulls_last(), F.col("id").asc())
-    numbered = head.withColumn("position", (F.row_number().over(w) - 1).cast("bigint"))
-    return numbered.filter(F.col("position") >= skip).select("position", "id", "api_create_date")
+    order = [F.col("api_create_date").asc_nulls_last(), F.col("id").asc()]
+    return page(distinct, order, skip, top).select("position", "id", "api_create_date")
 
 
 def removed_records(spark: SparkSession, folder: str) -> DataFrame:
