@@ -116,3 +116,20 @@ def test_staging_append_reset_and_bounded_files(spark, tmp_path):
     assert staging.read().count() == 0 and staging.read().schema.simpleString() == df.schema.simpleString()
     staging.reset()
     assert staging.append(df.filter("id < 7")) == 7 and staging.read().count() == 7
+
+
+def test_touched_only_merge_equals_full_clean_up(spark):
+    from tidemark.plans.pipelines import merge_current_state
+
+    # A clean target (one row per ID, plus null-ID rows) and a batch touching some IDs.
+    target = spark.createDataFrame(
+        [(1, 10, "a"), (2, 20, "b"), (3, None, "c"), (None, 5, "n1"), (None, 5, "n1"), (6, 60, "f")], ROWS
+    )
+    batch = spark.createDataFrame([(1, 11, "a2"), (2, 20, "b2"), (3, 30, "c2"), (4, 40, "d"), (6, 50, "old")], ROWS)
+    for wins in (True, False):
+        full = merge_current_state(target, batch, ["ID"], "UPDATED_AT", 5, clean=False, batch_wins_ties=wins)
+        touched = merge_current_state(target, batch, ["ID"], "UPDATED_AT", 5, clean=True, batch_wins_ties=wins)
+        assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, touched.collect()), key=repr)
+    rows = sorted(map(tuple, merge_current_state(target, batch, ["ID"], "UPDATED_AT", 5, clean=True).collect()), key=repr)
+    assert rows == sorted([(1, 11, "a2"), (2, 20, "b2"), (3, 30, "c2"), (4, 40, "d"), (6, 60, "f"),
+                           (None, 5, "n1"), (None, 5, "n1")], key=repr)

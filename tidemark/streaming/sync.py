@@ -15,19 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.latest import keep_latest
 from tidemark.operators.merge import append_versions
 from tidemark.operators.normalize import col, dedupe, upper_names
 from tidemark.operators.pages import page_records, quarantine, records_as_json
 from tidemark.operators.records import normalize_records, order_and_type, read_staged_records
 from tidemark.operators.schema import align
-from tidemark.plans.pipelines import SyncContext
+from tidemark.plans.pipelines import ONE_ROW_PER_KEY, SyncContext, merge_current_state
 from tidemark.spec import TableSpec
 
 RUN = "__run_at"
 
 
-def merge_current(ctx: SyncContext, spec: TableSpec, batch: DataFrame) -> None:
+def merge_current(ctx: SyncContext, spec: TableSpec, batch: DataFrame, batch_rows: int | None = None) -> None:
     """Apply one batch of current-state rows: new versions in, then one latest row per key.
 
     New versions are (key, version) pairs the target lacks, nulls equal; the
@@ -37,13 +36,14 @@ def merge_current(ctx: SyncContext, spec: TableSpec, batch: DataFrame) -> None:
     target = ctx.target(spec)
     if not target.exists():
         target.create_empty(batch.schema)
+        target.set_property(ONE_ROW_PER_KEY, "true")
     target.add_columns(batch.schema)
     current = target.read()
     shaped = align(batch, current.schema)
-    new_rows = append_versions(current, shaped, spec.keys, spec.version, null_safe=True)
-    merged = current.withColumn("__old", F.lit(1)).unionByName(new_rows.withColumn("__old", F.lit(0)))
-    latest = keep_latest(merged, spec.keys, spec.version, prefer=F.col("__old")).drop("__old")
-    target.replace(latest)
+    clean = target.property(ONE_ROW_PER_KEY) == "true"
+    rows = batch_rows if batch_rows is not None else shaped.count()
+    target.replace(merge_current_state(current, shaped, spec.keys, spec.version, rows, clean, batch_wins_ties=False))
+    target.set_property(ONE_ROW_PER_KEY, "true")
 
 
 def sync_stream(
@@ -60,9 +60,10 @@ def sync_stream(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = upper_names(batch.drop(*drop_columns))
-        if rows.isEmpty():
+        count = rows.count()
+        if count == 0:
             return
-        merge_current(ctx, spec, rows)
+        merge_current(ctx, spec, rows, count)
 
     query = (
         stream.writeStream.foreachBatch(apply)
