@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from tidemark.functions import pages as P
 from tidemark.functions.predicates import changed_since, ts_literal
 from tidemark.functions.time import minus_days, seconds_between
-from tidemark.operators.paging import page
+from tidemark.operators.normalize import drop_metadata
 from tidemark.operators.pages import (
     LISTING_KEYS,
     annotate,
+    live_records,
     page_records,
     quarantine,
     record_columns,
     resolve_requests,
 )
-from tidemark.operators.normalize import drop_metadata
+from tidemark.operators.paging import page
 from tidemark.operators.records import PAGE_TENANT, order_and_type, read_staged_records, stage_records
 from tidemark.plans import schedule
 from tidemark.plans.entities import ETAG_FIELD, LAYOUTS
@@ -32,7 +33,7 @@ from tidemark.session import new_run_folder
 from tidemark.sinks.staging import Staging
 from tidemark.sources.landed import read_landed
 
-LARGE_TENANT = "7f3c0a12-5b8e-4d21-9a6f-0c4e8b1d2a77"
+LARGE_TENANT = schedule.LARGE_TENANT
 
 
 def _pages(spark, folder) -> DataFrame:
@@ -176,8 +177,7 @@ def tenant_fanout_scan(spark: SparkSession, folder: str, run_at=schedule.LATEST_
         F.count(F.lit(1)).alias("pages"), F.count_if(~F.col("ok")).alias("lost_pages")
     )
     recs = page_records(pages)
-    live = recs.filter(P.record_field("record", "APIRemovedDate").isNull())
-    rec_stats = live.groupBy("installation_id", "entity").agg(F.count(F.lit(1)).alias("records"))
+    rec_stats = live_records(recs).groupBy("installation_id", "entity").agg(F.count(F.lit(1)).alias("records"))
     pairs = _tenant_entities(spark, folder)
     out = pairs.join(rec_stats, ["installation_id", "entity"], "left").join(
         page_stats, ["installation_id", "entity"], "left"
@@ -188,25 +188,21 @@ def tenant_fanout_scan(spark: SparkSession, folder: str, run_at=schedule.LATEST_
     )
 
 
-def _live(records: DataFrame) -> DataFrame:
-    return records.filter(P.record_field("record", "APIRemovedDate").isNull())
-
-
 def rest_full_scan(spark: SparkSession, folder: str, entity: str = "Invoices") -> DataFrame:
     """Live records of the backfill listing of one entity, for every tenant."""
-    recs = record_columns(_live(page_records(_run_pages(spark, folder, "all", entity=entity))))
+    recs = record_columns(live_records(page_records(_run_pages(spark, folder, "all", entity=entity))))
     return recs.select("page_id", "installation_id", "id", "api_create_date", "api_last_change_date")
 
 
 def rest_incremental_scan(spark: SparkSession, folder: str, run_at=schedule.LATEST_RUN) -> DataFrame:
     """Live records the latest incremental run fetched, every entity and tenant."""
-    recs = record_columns(_live(page_records(_run_pages(spark, folder, "latest", run_at))))
+    recs = record_columns(live_records(page_records(_run_pages(spark, folder, "latest", run_at))))
     return recs.select("entity", "installation_id", "id", "api_create_date", "api_last_change_date")
 
 
 def soft_delete_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Live record appearances of every good page; removed records dropped."""
-    recs = _live(page_records(_pages(spark, folder)))
+    recs = live_records(page_records(_pages(spark, folder)))
     return recs.select("page_id", "entity", "installation_id", P.record_field("record", "Id").alias("id"))
 
 
@@ -229,7 +225,7 @@ def ordered_page(
     positions are numbered on that bounded result only.
     """
     pages = _run_pages(spark, folder, "all", entity="Invoices").filter(F.col("installation_id") == tenant)
-    recs = record_columns(_live(page_records(pages)))
+    recs = record_columns(live_records(page_records(pages)))
     distinct = recs.groupBy("id").agg(F.min("api_create_date").alias("api_create_date"))
     order = [F.col("api_create_date").asc_nulls_last(), F.col("id").asc()]
     return page(distinct, order, skip, top).select("position", "id", "api_create_date")

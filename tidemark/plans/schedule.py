@@ -22,4 +22,6 @@ HISTORY_INSTANT = datetime(2024, 1, 20, 0, 0, 0)
 EARLY_RUNS_UNTIL = datetime(2024, 1, 15, 12, 0, 0)
 
 ENV = "PROD"
+# The tenant whose backfill listing the paging report reads (a large practice chain).
+LARGE_TENANT = "7f3c0a12-5b8e-4d21-9a6f-0c4e8b1d2a77"
 API_ENTITIES = ("Invoices", "Patients", "Codes")
