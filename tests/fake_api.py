@@ -20,6 +20,7 @@ TENANTS = {
     "dropped": (3, "first_request_drops"),
     "down": (3, "always_fails"),
     "partial": (5, "fails_from_offset_2"),
+    "large": (9, "healthy"),
 }
 
 _calls: dict = defaultdict(int)
@@ -56,7 +57,15 @@ def transport(url: str, headers: dict, timeout: float) -> tuple[int, str]:
         raise ConnectionError("connection reset by peer")
     if behaviour == "fails_from_offset_2" and skip >= 2:
         return 502, ""
-    page = _records(tenant, n)[skip : skip + top]
+    records = _records(tenant, n)
+    condition = query["$filter"][0]
+    for op, keep in (("ge", lambda d, b: d >= b), ("lt", lambda d, b: d < b)):
+        marker = f"APICreateDate {op} datetime'"
+        if marker in condition:
+            bound = condition.split(marker, 1)[1].split("'", 1)[0]
+            records = [r for r in records if keep(r["APICreateDate"], bound)]
+    records.sort(key=lambda r: (r["APICreateDate"], r["Id"]))
+    page = records[skip : skip + top]
     return 200, json.dumps({"odata.metadata": "m", "value": page})
 
 

@@ -13,7 +13,7 @@ from tidemark.sources.rest import odata_filter, page_length, read_api
 HEALTHY = ["empty", "short", "exact", "flaky", "dropped"]
 
 
-def _read(spark, tenants, on_error="fail"):
+def _read(spark, tenants, on_error="fail", **kwargs):
     return read_api(
         spark,
         f"https://api-{uuid.uuid4().hex[:8]}.test.invalid/v2",
@@ -23,10 +23,13 @@ def _read(spark, tenants, on_error="fail"):
         on_error=on_error,
         transport="tests.fake_api:transport",
         sleep="tests.fake_api:no_sleep",
+        **kwargs,
     )
 
 
 def _summary(pages):
+    # Fetch once: the made-up API counts requests, so every action must see the same responses.
+    pages = pages.sparkSession.createDataFrame(pages.collect(), pages.schema)
     recs = page_records(pages.filter(F.col("error").isNull()), page_columns=("installation_id",))
     rows = {r["installation_id"]: r["n"] for r in recs.groupBy("installation_id").agg(F.count("*").alias("n")).collect()}
     requests = {
@@ -66,3 +69,16 @@ def test_filter_and_page_length():
     assert page_length('{"value": []}') == 0
     assert page_length('{"error": 1}') is None
     assert page_length("<html>") is None
+
+
+def test_large_tenant_split_by_creation_date(spark):
+    whole = _read(spark, ["large", "short"])
+    split = _read(spark, ["large", "short"], split_tenants=["large"],
+                  created_boundaries=["2024-01-03T00:00:00.000", "2024-01-06T00:00:00.000"])
+    assert split.rdd.getNumPartitions() == 4
+    def ids(df):
+        recs = page_records(df, page_columns=("installation_id",)).select(
+            "installation_id", F.try_variant_get("record", '$["Id"]', "string").alias("id"))
+        return sorted((r["installation_id"], r["id"]) for r in recs.collect())
+
+    assert ids(split) == ids(whole) and len(ids(whole)) == 12

@@ -88,18 +88,38 @@ def resolve_transport(path: str | None) -> Transport:
     return getattr(importlib.import_module(module), name)
 
 
-def odata_filter(mode: str, since: str | None, removed_field: str = "APIRemovedDate") -> str:
-    """The $filter of a listing: live records, and for 'latest' the lookback window."""
-    live = f"{removed_field} eq null"
+def odata_filter(
+    mode: str,
+    since: str | None,
+    removed_field: str = "APIRemovedDate",
+    created_from: str | None = None,
+    created_until: str | None = None,
+) -> str:
+    """The $filter of a listing: live records, for 'latest' the lookback window,
+    and optionally one creation-date range [created_from, created_until)."""
+    parts = [f"{removed_field} eq null"]
     if mode == "latest" and since:
-        return f"{live} and (APILastChangeDate ge datetime'{since}' or APICreateDate ge datetime'{since}')"
-    return live
+        parts.append(f"(APILastChangeDate ge datetime'{since}' or APICreateDate ge datetime'{since}')")
+    if created_from:
+        parts.append(f"APICreateDate ge datetime'{created_from}'")
+    if created_until:
+        parts.append(f"APICreateDate lt datetime'{created_until}'")
+    return " and ".join(parts)
 
 
-def page_url(base: str, entity: str, mode: str, since: str | None, skip: int, top: int) -> str:
+def page_url(
+    base: str,
+    entity: str,
+    mode: str,
+    since: str | None,
+    skip: int,
+    top: int,
+    created_from: str | None = None,
+    created_until: str | None = None,
+) -> str:
     query = urllib.parse.urlencode(
         {
-            "$filter": odata_filter(mode, since),
+            "$filter": odata_filter(mode, since, created_from=created_from, created_until=created_until),
             "$orderby": "APICreateDate,Id",
             "$skip": str(skip),
             "$top": str(top),
@@ -121,9 +141,19 @@ def page_length(body: str, field: str = "value") -> int | None:
 
 
 class TenantPartition(InputPartition):
-    def __init__(self, tenant: str):
-        super().__init__(tenant)
+    """One tenant's listing, or one creation-date range [created_from, created_until) of it."""
+
+    def __init__(self, tenant: str, created_from: str | None = None, created_until: str | None = None):
+        super().__init__((tenant, created_from, created_until))
         self.tenant = tenant
+        self.created_from = created_from
+        self.created_until = created_until
+
+
+def date_ranges(boundaries: list[str]) -> list[tuple[str | None, str | None]]:
+    """Consecutive ranges covering every date once: (-inf, b1), [b1, b2), ..., [bn, +inf)."""
+    edges = [None, *sorted(boundaries), None]
+    return list(zip(edges[:-1], edges[1:]))
 
 
 class RestPagesReader(DataSourceReader):
@@ -132,7 +162,18 @@ class RestPagesReader(DataSourceReader):
         self.tenants = tenants
 
     def partitions(self):
-        return [TenantPartition(t) for t in self.tenants]
+        """One partition per tenant; tenants listed in ``split_tenants`` are split further
+        into the creation-date ranges cut at ``created_boundaries``, so a tenant holding
+        a large share of the records pages in parallel instead of in one task."""
+        split = set(filter(None, self.options.get("split_tenants", "").split(",")))
+        bounds = [b for b in self.options.get("created_boundaries", "").split(",") if b]
+        parts = []
+        for t in self.tenants:
+            if (t in split or "*" in split) and bounds:
+                parts.extend(TenantPartition(t, lo, hi) for lo, hi in date_ranges(bounds))
+            else:
+                parts.append(TenantPartition(t))
+        return parts
 
     def read(self, partition: TenantPartition) -> Iterator[tuple]:
         o = self.options
@@ -157,7 +198,9 @@ class RestPagesReader(DataSourceReader):
             headers["Authorization"] = f"Basic {token}"
         skip = 0
         while True:
-            url = page_url(o["url"], entity, mode, since, skip, top)
+            url = page_url(
+                o["url"], entity, mode, since, skip, top, partition.created_from, partition.created_until
+            )
             wait, attempt, length, last_error = delay, 0, None, None
             while attempt < tries:
                 attempt += 1
@@ -189,7 +232,8 @@ class RestPagesReader(DataSourceReader):
 class RestPagesSource(DataSource):
     """Options: url, entity, mode (all|latest), since, run_at, tenants (comma list)
     or tenants_url, page_size, tries, delay, backoff, timeout, on_error,
-    user_env, password_env, transport, sleep."""
+    user_env, password_env, split_tenants (comma list, '*' for all) with
+    created_boundaries (comma list of ISO dates), transport, sleep."""
 
     @classmethod
     def name(cls) -> str:
@@ -232,12 +276,15 @@ def read_api(
     delay: float = 1.0,
     backoff: float = 2.0,
     on_error: str = "fail",
+    split_tenants: list[str] | None = None,
+    created_boundaries: list[str] | None = None,
     **options: str,
 ) -> DataFrame:
     """Page responses of one entity set for every tenant, one partition per tenant.
 
     ``since`` is the lookback cutoff passed to the API as a reader option; the
-    API applies it, so only changed records travel.
+    API applies it, so only changed records travel.  Tenants in
+    ``split_tenants`` are read as several creation-date ranges in parallel.
     """
     spark.dataSource.register(RestPagesSource)
     reader = (
@@ -259,6 +306,9 @@ def read_api(
         reader = reader.option("tenants", ",".join(tenants))
     if tenants_url is not None:
         reader = reader.option("tenants_url", tenants_url)
+    if split_tenants and created_boundaries:
+        reader = reader.option("split_tenants", ",".join(split_tenants))
+        reader = reader.option("created_boundaries", ",".join(created_boundaries))
     for key, value in options.items():
         reader = reader.option(key, value)
     pages = reader.load()
