@@ -500,3 +500,11 @@ def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("records"),
         F.min("first").alias("first_seen"),
     )
+
+DROP_METADATA_COLUMNS_SQL = f"""
+SELECT rec->>'InstallationId' AS InstallationId, rec->>'Id' AS Id, rec->>'APICreateDate' AS APICreateDate,
+       rec->>'APILastChangeDate' AS APILastChangeDate, rec->>'APIRemovedDate' AS APIRemovedDate,
+       rec->>'Code' AS Code, rec->>'Description' AS Description, CAST(rec->>'Price' AS DOUBLE) AS Price,
+       CAST(rec->>'Active' AS BOOLEAN) AS Active
+FROM {_RECORDS_SQL} r WHERE entity = 'Codes'
+"""
