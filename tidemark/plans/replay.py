@@ -53,3 +53,31 @@ def replay_report(batches: DataFrame, run_col: str = "run_at", key: str = "id",
 def replay_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pets extracts replayed in run order into an empty current-state table."""
     return replay_report(read_landed(spark, folder, "pet_batches"))
+
+
+# Reference SQL (DuckDB dialect) of the same replay: the state before a run holds,
+# per id, the newest updated_at of earlier runs; rows differing from it are inserted.
+REPLAY_BATCHES_IN_ORDER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM pet_batches),
+v AS (SELECT id, run_at, updated_at, count(*) AS n FROM d GROUP BY ALL),
+k AS (SELECT id, run_at, max(updated_at) AS newest FROM v GROUP BY ALL),
+s AS (SELECT id, run_at,
+             max(newest) OVER (PARTITION BY id ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS state_version,
+             count(*) OVER (PARTITION BY id ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0
+               AS seen
+      FROM k),
+per_run AS (
+  SELECT v.run_at,
+         sum(CASE WHEN NOT s.seen OR v.updated_at IS DISTINCT FROM s.state_version THEN v.n ELSE 0 END) AS inserted,
+         count(DISTINCT CASE WHEN NOT s.seen THEN v.id END) AS new_keys
+  FROM v JOIN s USING (id, run_at) GROUP BY v.run_at),
+totals AS (
+  SELECT run_at, inserted, sum(new_keys) OVER (ORDER BY run_at) AS target_rows FROM per_run),
+landed AS (SELECT run_at, count(*) AS batch_rows FROM pet_batches GROUP BY run_at)
+SELECT t.run_at, l.batch_rows::BIGINT AS batch_rows, t.inserted::BIGINT AS inserted_rows,
+       (coalesce(lag(t.target_rows) OVER (ORDER BY t.run_at), 0) + t.inserted - t.target_rows)::BIGINT
+         AS removed_rows,
+       t.target_rows::BIGINT AS target_rows
+FROM totals t JOIN landed l USING (run_at)
+"""

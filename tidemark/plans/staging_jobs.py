@@ -65,3 +65,19 @@ def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_landed(spark, folder, "api_pages")
     _write_quarantine(spark, "unwrap_envelope", quarantine(pages).select("page_id", "bad_reason"))
     return unwrapped_records(spark, folder)
+
+
+# Reference SQL (DuckDB dialect) of what staging and the evolved target hold.
+STAGE_APPEND_SQL = """
+SELECT id AS ID, inserted_at AS INSERTED_AT, updated_at AS UPDATED_AT, user_id AS USER_ID, clinic_id AS CLINIC_ID,
+       name AS NAME, species AS SPECIES, breed AS BREED, birth_date AS BIRTH_DATE, weight_kg AS WEIGHT_KG,
+       status AS STATUS, microchip AS MICROCHIP, tags AS TAGS, notes AS NOTES, is_insured AS IS_INSURED
+FROM pg_pets
+WHERE inserted_at >= TIMESTAMP '2024-01-29 00:00:00' OR updated_at >= TIMESTAMP '2024-01-29 00:00:00'
+"""
+
+STAGE_RESET_SQL = "SELECT * FROM pet_batches WHERE false"
+
+EVOLVE_SCHEMA_SQL = """
+SELECT *, CAST(NULL AS DOUBLE) AS WEIGHT_KG, CAST(NULL AS VARCHAR[]) AS TAGS FROM wh_pets
+"""
