@@ -18,6 +18,7 @@ CASES = [
     (catalog.catalog_type_conflicts, catalog.CATALOG_TYPE_CONFLICTS_SQL),
     (catalog.retype_columns, catalog.RETYPE_COLUMNS_SQL),
     (targets.high_water_marks, targets.HIGH_WATER_MARKS_SQL),
+    (targets.schema_drift_report, targets.SCHEMA_DRIFT_REPORT_SQL),
 ]
 
 

@@ -73,3 +73,25 @@ UNION ALL
 SELECT 'invoices', INSTALLATIONID, greatest(max(APICREATEDATE), max(APILASTCHANGEDATE)), count(*)
 FROM wh_invoices WHERE INSTALLATIONID IS NOT NULL GROUP BY INSTALLATIONID
 """
+
+# Column types of each landed table, renamed to Spark's lower-case type names.
+_COLUMN_TYPES_SQL = """
+(SELECT table_name AS t, upper(column_name) AS c,
+        CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date'
+                       WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int'
+                       WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'VARCHAR[]' THEN 'array<string>'
+                       ELSE lower(data_type) END AS ty
+ FROM information_schema.columns)
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH cols AS {_COLUMN_TYPES_SQL},
+pairs AS (SELECT * FROM (VALUES ('pets', 'pg_pets', 'wh_pets'),
+                                ('promo_claims', 'pg_promo_claims', 'wh_promo_claims')) p(table_name, src, tgt)),
+s AS (SELECT p.table_name, c.c, c.ty FROM pairs p JOIN cols c ON c.t = p.src),
+g AS (SELECT p.table_name, c.c, c.ty FROM pairs p JOIN cols c ON c.t = p.tgt)
+SELECT coalesce(s.table_name, g.table_name) AS table_name, coalesce(s.c, g.c) AS column_name,
+       s.ty AS source_type, g.ty AS target_type
+FROM s FULL OUTER JOIN g ON s.table_name = g.table_name AND s.c = g.c
+WHERE s.ty IS DISTINCT FROM g.ty
+"""
