@@ -82,3 +82,24 @@ def test_large_tenant_split_by_creation_date(spark):
         return sorted((r["installation_id"], r["id"]) for r in recs.collect())
 
     assert ids(split) == ids(whole) and len(ids(whole)) == 12
+
+
+def test_live_pages_feed_the_version_history_sync(spark):
+    from tidemark.plans.jobs import api_spec
+    from tidemark.plans.pipelines import SyncContext, sync_history
+
+    ctx = SyncContext.fresh(spark, "test_rest_history")
+    spec = api_spec("Invoices")
+    url = f"https://api-{uuid.uuid4().hex[:8]}.test.invalid/v2"
+
+    def pages():
+        return read_api(spark, url, "Invoices", tenants=["short", "exact", "large"], page_size=2,
+                        transport="tests.fake_api:transport", sleep="tests.fake_api:no_sleep")
+
+    first = sync_history(ctx, pages(), spec)
+    assert (first.staged_rows, first.inserted_rows) == (16, 16)
+    target = ctx.target(spec).read()
+    assert target.count() == 16 and "ODATA.ETAG" not in target.columns
+    assert {"INSTALLATIONID", "ID", "APICREATEDATE", "DISCOUNTCODE"} <= set(target.columns)
+    second = sync_history(ctx, pages(), spec)
+    assert (second.staged_rows, second.inserted_rows) == (16, 0)
