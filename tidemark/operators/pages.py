@@ -51,11 +51,14 @@ def page_records(pages: DataFrame, page_columns=("page_id", "run_at", "mode", "e
     An empty array yields no rows and is not an error; a malformed page yields
     none either (see :func:`quarantine`).
     """
-    good = good_pages(pages)
-    return good.select(
+    # An outer explode, filtered on its output: Catalyst cannot push that
+    # filter below the projection, so each body is parsed exactly once (an
+    # inner explode would add an inferred filter that parses it again).
+    exploded = annotate(pages).select(
         *[F.col(c) for c in page_columns],
-        F.posexplode("records").alias("position", "record"),
+        F.posexplode_outer("records").alias("position", "record"),
     )
+    return exploded.filter(F.col("position").isNotNull())
 
 
 def record_columns(records: DataFrame) -> DataFrame:
@@ -76,8 +79,17 @@ def live_records(records: DataFrame) -> DataFrame:
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
-    """Status-200 responses that carry no record array, with the reason."""
-    return annotate(pages).filter(F.col("bad_reason").isNotNull()).drop("records", "good")
+    """Status-200 responses that carry no record array, with the reason.
+
+    Selected through an outer explode filtered on its output, so each body is
+    parsed once (see :func:`page_records`).
+    """
+    a = annotate(pages)
+    flagged = a.select(
+        *[F.col(c) for c in pages.columns],
+        F.explode_outer(F.when(F.col("bad_reason").isNotNull(), F.array("bad_reason"))).alias("bad_reason"),
+    )
+    return flagged.filter(F.col("bad_reason").isNotNull())
 
 
 def resolve_requests(pages: DataFrame) -> DataFrame:
