@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -133,3 +134,18 @@ def test_touched_only_merge_equals_full_clean_up(spark):
     rows = sorted(map(tuple, merge_current_state(target, batch, ["ID"], "UPDATED_AT", 5, clean=True).collect()), key=repr)
     assert rows == sorted([(1, 11, "a2"), (2, 20, "b2"), (3, 30, "c2"), (4, 40, "d"), (6, 60, "f"),
                            (None, 5, "n1"), (None, 5, "n1")], key=repr)
+
+
+def test_stage_reset_on_landed_extracts(spark, sf001, tmp_path):
+    from tidemark.functions.predicates import ts_literal
+    from tidemark.sources.landed import read_landed
+
+    batches = read_landed(spark, sf001, "pet_batches")
+    staging = Staging(spark, str(tmp_path / "stage"))
+    previous = batches.filter(F.col("run_at") == ts_literal(dt.datetime(2024, 1, 30, 12)))
+    latest = batches.filter(F.col("run_at") == ts_literal(dt.datetime(2024, 1, 31)))
+    assert staging.append(previous) > 0
+    staging.reset()
+    assert staging.read().count() == 0 and staging.read().schema.simpleString() == batches.schema.simpleString()
+    staging.append(latest)
+    assert sorted(map(tuple, staging.read().collect()), key=repr) == sorted(map(tuple, latest.collect()), key=repr)

@@ -103,3 +103,15 @@ def test_live_pages_feed_the_version_history_sync(spark):
     assert {"INSTALLATIONID", "ID", "APICREATEDATE", "DISCOUNTCODE"} <= set(target.columns)
     second = sync_history(ctx, pages(), spec)
     assert (second.staged_rows, second.inserted_rows) == (16, 0)
+
+
+def test_records_do_not_depend_on_page_size(spark):
+    def ids(size):
+        pages = read_api(spark, f"https://api-{uuid.uuid4().hex[:8]}.test.invalid/v2", "Invoices",
+                         tenants=["short", "exact", "large", "empty"], page_size=size,
+                         transport="tests.fake_api:transport", sleep="tests.fake_api:no_sleep")
+        recs = page_records(pages, page_columns=("installation_id",)).select(
+            "installation_id", F.try_variant_get("record", '$["Id"]', "string").alias("id"))
+        return sorted((r[0], r[1]) for r in recs.collect())
+
+    assert ids(1) == ids(3) == ids(50)
