@@ -210,3 +210,26 @@ def test_replay_report_matches_run_by_run_loop(spark, sf0001):
         expected[run_at] = (len(run_rows), inserted, before + inserted - after, after)
     got = {r["run_at"]: tuple(r)[1:] for r in replay_report(batches).collect()}
     assert got == expected
+
+
+def test_clean_target_run_matches_whole_table_comparison(spark, sf001):
+    ctx = SyncContext.fresh(spark, "test_clean_path")
+    ctx.adopt(jobs.PETS, read_landed(spark, sf001, "wh_pets"))
+    source = read_landed(spark, sf001, "pg_pets")
+    sync_current(ctx, source, jobs.PETS, schedule.LATEST)
+    before = spark.createDataFrame(ctx.target(jobs.PETS).read().collect(), ctx.target(jobs.PETS).read().schema)
+    # A later extract: some pets changed again (newer updated_at), one older copy, one new pet.
+    later = dt.datetime(2024, 1, 31, 6)
+    changed = source.filter(F.col("id") % 7 == 0).withColumn("updated_at", F.lit(later)).withColumn("name", F.lit("renamed"))
+    stale = source.filter(F.col("id") % 11 == 0).withColumn("updated_at", F.lit(dt.datetime(2024, 1, 30)))
+    new_pet = source.limit(1).withColumn("id", F.lit(10_000_000).cast("bigint")).withColumn("updated_at", F.lit(later))
+    extract = changed.unionByName(stale).unionByName(new_pet)
+    clock = jobs.schedule.RunClock(dt.datetime(2024, 1, 31, 12), 2)
+    report = sync_current(ctx, extract, jobs.PETS, clock)
+    after = ctx.target(jobs.PETS).read()
+    assert report.inserted_rows == after.exceptAll(before).count()
+    assert report.removed_rows == before.exceptAll(after).count()
+    ids = [r["ID"] for r in after.collect() if r["ID"] is not None]
+    assert len(ids) == len(set(ids)) and 10_000_000 in ids
+    renamed = {r["ID"]: r["NAME"] for r in after.filter(F.col("ID") % 7 == 0).collect()}
+    assert set(renamed.values()) == {"renamed"}
