@@ -19,6 +19,7 @@ CASES = [
     (catalog.retype_columns, catalog.RETYPE_COLUMNS_SQL),
     (targets.high_water_marks, targets.HIGH_WATER_MARKS_SQL),
     (targets.schema_drift_report, targets.SCHEMA_DRIFT_REPORT_SQL),
+    (targets.next_extract_cutoffs, targets.NEXT_EXTRACT_CUTOFFS_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from tidemark.spec import RunClock
 
 LATEST_RUN = datetime(2024, 1, 31, 0, 0, 0)
 PREVIOUS_RUN = datetime(2024, 1, 30, 12, 0, 0)
+NEXT_RUN = datetime(2024, 1, 31, 12, 0, 0)
 LOOKBACK_DAYS = 2.0
 LATEST = RunClock(LATEST_RUN, LOOKBACK_DAYS)
 

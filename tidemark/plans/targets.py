@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.predicates import ts_literal
+from tidemark.functions.time import minus_days
 from tidemark.operators.schema import spark_type_name
+from tidemark.plans import schedule
 from tidemark.sources.landed import read_landed
 
 HIGH_WATER_SCHEMA = "table_name string, installation_id string, high_water timestamp_ntz, rows bigint"
@@ -95,3 +98,34 @@ SELECT coalesce(s.table_name, g.table_name) AS table_name, coalesce(s.c, g.c) AS
 FROM s FULL OUTER JOIN g ON s.table_name = g.table_name AND s.c = g.c
 WHERE s.ty IS DISTINCT FROM g.ty
 """
+
+
+def next_extract_cutoffs(
+    spark: SparkSession, folder: str, next_run=None, days: float | None = None
+) -> DataFrame:
+    """Cutoff for the next extract of each table and tenant: the earlier of the
+    newest change the target holds and the scheduled lookback cutoff.
+
+    A fixed 2-day window loses changes whenever runs are more than 2 days
+    apart; starting from the target's own high-water mark (when older) closes
+    that gap.  An empty target (no high-water mark) gets a null cutoff: read
+    everything.
+    """
+    next_run = next_run or schedule.NEXT_RUN
+    days = schedule.LOOKBACK_DAYS if days is None else days
+    scheduled = minus_days(ts_literal(next_run), days)
+    marks = high_water_marks(spark, folder)
+    cutoff = F.when(F.col("high_water").isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
+        F.least(F.col("high_water"), scheduled)
+    )
+    return marks.select(
+        "table_name", "installation_id", "high_water", scheduled.alias("scheduled_cutoff"), cutoff.alias("cutoff")
+    )
+
+
+NEXT_EXTRACT_CUTOFFS_SQL = f"""
+SELECT table_name, installation_id, high_water, TIMESTAMP '2024-01-29 12:00:00' AS scheduled_cutoff,
+       CASE WHEN high_water IS NULL THEN NULL
+            ELSE least(high_water, TIMESTAMP '2024-01-29 12:00:00') END AS cutoff
+FROM ({HIGH_WATER_MARKS_SQL}) m
+"""
