@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import append_versions
 from tidemark.operators.normalize import col, dedupe, upper_names
-from tidemark.operators.pages import page_records, quarantine, records_as_json
-from tidemark.operators.records import normalize_records, order_and_type, read_staged_records
+from tidemark.operators.records import (
+    normalize_records,
+    order_and_type,
+    read_staged_records,
+    stage_pages,
+    staged_bad_pages,
+)
 from tidemark.operators.schema import align
 from tidemark.plans.pipelines import ONE_ROW_PER_KEY, SyncContext, merge_current_state
 from tidemark.spec import TableSpec
@@ -87,11 +92,12 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
     Bad pages go to the quarantine; each new (tenant, ID, change date) is
     appended once, from the earliest run that brought it.
     """
-    quarantine(pages).write.mode("append").parquet(ctx.quarantine_path(spec.name))
     staging = ctx.staging(f"{spec.name}-{epoch_id}", fmt="text")
     try:
-        records = page_records(pages, page_columns=("page_id", "installation_id", "run_at"))
-        staging_rows = staging.append(records_as_json(records, with_run=True))
+        staging_rows = stage_pages(staging, pages, with_run=True)
+        bad = staged_bad_pages(ctx.spark, staging)
+        if bad is not None:
+            bad.write.mode("append").parquet(ctx.quarantine_path(spec.name))
         if staging_rows == 0:
             return
         staged = order_and_type(read_staged_records(ctx.spark, staging, with_run=True), spec.layout)
