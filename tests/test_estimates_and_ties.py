@@ -114,3 +114,21 @@ def test_infer_record_schema_matches_python_walk(spark, data_root):
     got = {(r["entity"], r["field"]): [set(r["kinds"]), r["records"], r["first_seen"]]
            for r in api.infer_record_schema(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_version_rank_numbers_newest_first(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    rows = pets.version_rank(spark, folder).collect()
+    source = read_landed(spark, folder, "wh_pets").count()
+    assert len(rows) == source
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r["ID"], []).append((r["RANK_IN_KEY"], r["UPDATED_AT"]))
+    for ranked in groups.values():
+        ranked.sort()
+        assert [rank for rank, _ in ranked] == list(range(1, len(ranked) + 1))
+        stamps = [u for _, u in ranked]
+        dated = [u for u in stamps if u is not None]
+        assert dated == sorted(dated, reverse=True)
+        assert stamps == dated + [None] * (len(stamps) - len(dated))

@@ -22,16 +22,27 @@ def rank_versions(
     keys=("ID",),
     version: str = "UPDATED_AT",
     rank_col: str = "RANK_IN_KEY",
-    tiebreak: list[Column] | None = None,
 ) -> DataFrame:
     """Number each key's rows newest first (null version last) as ``rank_col``.
 
     Rows tied on the version get distinct consecutive numbers; all rows with
     a null key form one group.  The number is a BIGINT.
+
+    Exact copies are collapsed first (a partial aggregate before the shuffle)
+    and numbered from their count, so a pile of repeated rows never reaches
+    the window as rows: the window sorts distinct rows only.
     """
-    order = [col(version).desc_nulls_last()] + list(tiebreak or [])
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    names = df.columns
+    counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("__n"))
+    order = [col(version).desc_nulls_last()] + [col(c).asc_nulls_first() for c in names if c not in keys and c != version]
+    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ended = counted.withColumn("__end", F.sum("__n").over(w))
+    numbered = ended.select(
+        *[col(c) for c in names],
+        F.explode(F.sequence((F.col("__end") - F.col("__n") + 1).cast("bigint"), F.col("__end").cast("bigint")))
+        .alias(rank_col),
+    )
+    return numbered
 
 
 def keep_latest(
