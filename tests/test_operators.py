@@ -149,3 +149,21 @@ def test_stage_reset_on_landed_extracts(spark, sf001, tmp_path):
     assert staging.read().count() == 0 and staging.read().schema.simpleString() == batches.schema.simpleString()
     staging.append(latest)
     assert sorted(map(tuple, staging.read().collect()), key=repr) == sorted(map(tuple, latest.collect()), key=repr)
+
+
+def test_ordered_scans_split_a_hot_key(spark):
+    from tidemark.operators.ordered import running_sum, segments, with_neighbour
+
+    # One key holds most rows; with 8 segments it must span several of them.
+    rows = [(1, i, 1) for i in range(400)] + [(2, i, 2) for i in range(5)] + [(None, i, 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint")
+    order = [F.col("t").asc_nulls_first()]
+    assert segments(df, ["k"], order, 8).filter("k = 1").select("__seg").distinct().count() > 1
+    sums = {(r["k"], r["t"]): r["s"] for r in running_sum(df, ["k"], order, "v", "s", 8).collect()}
+    assert sums[(1, 399)] == 400 and sums[(1, 0)] == 1 and sums[(2, 4)] == 10 and sums[(None, 2)] == 3
+    assert all(sums[(1, t)] == t + 1 for t in range(400))
+    prev = {(r["k"], r["t"]): r["p_t"] for r in with_neighbour(df, ["k"], "t", ["t"], "previous", "p_", 8).collect()}
+    nxt = {(r["k"], r["t"]): r["n_t"] for r in with_neighbour(df, ["k"], "t", ["t"], "next", "n_", 8).collect()}
+    assert all(prev[(1, t)] == (t - 1 if t else None) for t in range(400))
+    assert all(nxt[(1, t)] == (t + 1 if t < 399 else None) for t in range(400))
+    assert prev[(None, 0)] is None and prev[(None, 2)] == 1 and nxt[(2, 4)] is None

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.normalize import col, quote
+from tidemark.operators.ordered import running_sum
 
 KEEP_ONE = "keep_one"
 DROP_ALL = "drop_all"
@@ -30,13 +31,14 @@ def rank_versions(
 
     Exact copies are collapsed first (a partial aggregate before the shuffle)
     and numbered from their count, so a pile of repeated rows never reaches
-    the window as rows: the window sorts distinct rows only.
+    the scan as rows; distinct rows are numbered by a range-partitioned
+    running count (:func:`tidemark.operators.ordered.running_sum`), so one
+    key with many distinct rows still splits across tasks.
     """
     names = df.columns
     counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("__n"))
     order = [col(version).desc_nulls_last()] + [col(c).asc_nulls_first() for c in names if c not in keys and c != version]
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ended = counted.withColumn("__end", F.sum("__n").over(w))
+    ended = running_sum(counted, keys, order, "__n", "__end")
     numbered = ended.select(
         *[col(c) for c in names],
         F.explode(F.sequence((F.col("__end") - F.col("__n") + 1).cast("bigint"), F.col("__end").cast("bigint")))

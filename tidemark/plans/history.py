@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import ts_literal
 from tidemark.operators.latest import keep_latest
 from tidemark.operators.normalize import col
+from tidemark.operators.ordered import with_neighbour
 from tidemark.plans import schedule
 from tidemark.sources.landed import read_landed
 
@@ -56,14 +57,15 @@ def history_as_of(spark: SparkSession, folder: str, instant=schedule.HISTORY_INS
 def history_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Validity interval of every stored version: from its start to the next start.
 
-    The next start is taken over the key's distinct non-null starts, so a key
-    is sorted once on a set bounded by its number of versions, and distinct
-    rows with the same start share one interval.
+    The next start is taken over the key's distinct non-null starts with a
+    range-partitioned neighbour scan, so an invoice with very many versions
+    still splits across tasks; distinct rows with the same start share one
+    interval.
     """
     rows = _keyed_distinct(read_landed(spark, folder, "wh_invoices")).withColumn("VALID_FROM", version_start())
     starts = rows.select(*HISTORY_KEYS, "VALID_FROM").filter(F.col("VALID_FROM").isNotNull()).dropDuplicates()
-    w = Window.partitionBy(*HISTORY_KEYS).orderBy("VALID_FROM")
-    nexts = starts.withColumn("VALID_TO", F.lead("VALID_FROM").over(w))
+    nexts = with_neighbour(starts, HISTORY_KEYS, "VALID_FROM", ["VALID_FROM"], "next", "NEXT_")
+    nexts = nexts.withColumnRenamed("NEXT_VALID_FROM", "VALID_TO")
     joined = rows.join(nexts, [*HISTORY_KEYS, "VALID_FROM"], "left")
     return joined.select(
         "INSTALLATIONID",
@@ -80,26 +82,19 @@ def version_diffs(spark: SparkSession, folder: str) -> DataFrame:
     """For consecutive versions of each invoice, the sorted names of changed fields.
 
     Invoices with two distinct rows sharing a start are left out, since their
-    order is undefined.
+    order is undefined (found by counting per start, then an anti-join).  The
+    previous version comes from a range-partitioned neighbour scan.
     """
     rows = _keyed_distinct(read_landed(spark, folder, "wh_invoices")).withColumn("VALID_FROM", version_start())
-    ordered = Window.partitionBy(*HISTORY_KEYS).orderBy(F.col("VALID_FROM").asc_nulls_first())
-    whole = Window.partitionBy(*HISTORY_KEYS)
-    prev = {c: F.lag(col(c)).over(ordered) for c in TRACKED_FIELDS}
-    step = rows.select(
-        *HISTORY_KEYS,
-        "VALID_FROM",
-        F.row_number().over(ordered).alias("__n"),
-        (F.lag(F.lit(1)).over(ordered).isNotNull() & F.lag("VALID_FROM").over(ordered).eqNullSafe(F.col("VALID_FROM")))
-        .alias("__dup"),
-        *[prev[c].alias(f"__prev_{c}") for c in TRACKED_FIELDS],
-        *[col(c) for c in TRACKED_FIELDS],
-    )
-    flagged = step.withColumn("__any_dup", F.max("__dup").over(whole))
+    shared = rows.groupBy(*HISTORY_KEYS, "VALID_FROM").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    ambiguous = shared.select(*HISTORY_KEYS).dropDuplicates()
+    clear = rows.join(ambiguous, [rows[k].eqNullSafe(ambiguous[k]) for k in HISTORY_KEYS], "left_anti")
+    base = clear.select(*HISTORY_KEYS, "VALID_FROM", *[col(c) for c in TRACKED_FIELDS], F.lit(1).alias("__ROW"))
+    paired = with_neighbour(base, HISTORY_KEYS, "VALID_FROM", [*TRACKED_FIELDS, "__ROW"], "previous", "__prev_")
     changed = F.array_compact(
         F.array(*[F.when(~col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in TRACKED_FIELDS])
     )
-    return flagged.filter(~F.col("__any_dup") & (F.col("__n") > 1)).select(
+    return paired.filter(F.col("__prev___ROW").isNotNull()).select(
         *HISTORY_KEYS, "VALID_FROM", changed.alias("changed")
     )
 
