@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import ts_literal
 from tidemark.operators.normalize import upper_names
-from tidemark.operators.pages import page_records, quarantine
+from tidemark.operators.pages import quarantine
 from tidemark.plans import schedule
 from tidemark.plans.api import quarantined_pages, unwrapped_records
 from tidemark.plans.jobs import PETS
