@@ -14,7 +14,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import lookback_filter
 
@@ -28,6 +27,26 @@ def split_bounds(spark: SparkSession, url: str, table: str, column: str, propert
     return int(lo or 0), int(hi or 0)
 
 
+def range_options(
+    lo: int, hi: int, split_column: str, partitions: int, fetch_size: int = PAGE_SIZE, properties: dict | None = None
+) -> dict:
+    """Reader options for a parallel range read over [lo, hi] of ``split_column``.
+
+    The upper bound is exclusive in Spark's range split, hence ``hi + 1``;
+    rows outside the bounds (and null values) still land in the first or
+    last range, so none is lost.
+    """
+    return {
+        "partitionColumn": split_column,
+        "lowerBound": str(lo),
+        "upperBound": str(hi + 1),
+        "numPartitions": str(max(1, partitions)),
+        "fetchsize": str(fetch_size),
+        "preferTimestampNTZ": "true",
+        **(properties or {}),
+    }
+
+
 def read_table(
     spark: SparkSession,
     url: str,
@@ -44,20 +63,14 @@ def read_table(
     Credentials belong in ``properties`` supplied at run time (user,
     password, driver), never in code.
     """
-    props = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
+    base = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     if split_column:
-        lo, hi = split_bounds(spark, url, table, split_column, props)
-        df = spark.read.jdbc(
-            url,
-            table,
-            column=split_column,
-            lowerBound=lo,
-            upperBound=hi + 1,
-            numPartitions=max(1, partitions),
-            properties=props,
-        )
+        lo, hi = split_bounds(spark, url, table, split_column, base)
+        options = range_options(lo, hi, split_column, partitions, fetch_size, properties)
     else:
-        df = spark.read.jdbc(url, table, properties=props)
+        options = base
+    df = reader.options(**options).load()
     if since is not None:
         df = lookback_filter(df, list(audit), since)
-    return df.select(*[F.col(c).alias(c) for c in df.columns])
+    return df
