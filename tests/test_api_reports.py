@@ -25,6 +25,7 @@ CASES = [
     (api.ordered_page, api.ORDERED_PAGE_SQL),
     (api.tenant_fanout_scan, api.TENANT_FANOUT_SCAN_SQL),
     (api.tenant_freshness, api.TENANT_FRESHNESS_SQL),
+    (api.infer_record_schema, api.INFER_RECORD_SCHEMA_SQL),
 ]
 
 

@@ -508,3 +508,15 @@ SELECT rec->>'InstallationId' AS InstallationId, rec->>'Id' AS Id, rec->>'APICre
        CAST(rec->>'Active' AS BOOLEAN) AS Active
 FROM {_RECORDS_SQL} r WHERE entity = 'Codes'
 """
+
+INFER_RECORD_SCHEMA_SQL = f"""
+WITH recs AS (SELECT entity, run_at, rec FROM {_RECORDS_SQL} r),
+paths AS (SELECT r.entity, r.run_at, j.fullkey, j.type FROM recs r, json_tree(r.rec) j),
+leaves AS (SELECT entity, run_at, replace(substr(fullkey, 3), '"', '') AS field,
+                  CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+                            ELSE 'number' END AS kind
+           FROM paths
+           WHERE fullkey <> '$' AND type NOT IN ('OBJECT', 'NULL') AND fullkey NOT LIKE '%[%')
+SELECT entity, field, list_sort(list(DISTINCT kind)) AS kinds, count(*)::BIGINT AS records, min(run_at) AS first_seen
+FROM leaves GROUP BY entity, field
+"""
