@@ -119,6 +119,8 @@ def test_sync_all_isolates_a_failing_table(spark, sf001):
         sync_all(ctx, jobs_list, schedule.LATEST)
     assert [r.table_name for r in info.value.report] == ["promo_claims"]
     assert "broken" in info.value.errors
+    recorded = spark.read.parquet(f"{ctx.folder}/reports").collect()
+    assert [(r["table_name"], r["mode"]) for r in recorded] == [("promo_claims", "insert_only")]
 
 
 SPEC = TableSpec("things", CURRENT_STATE, keys=("ID",), version="UPDATED_AT")
