@@ -95,7 +95,7 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
     staging = ctx.staging(f"{spec.name}-{epoch_id}", fmt="text")
     try:
         staging_rows = stage_pages(staging, pages, with_run=True)
-        bad = staged_bad_pages(ctx.spark, staging)
+        bad = staged_bad_pages(ctx.spark, staging, staging_rows)
         if bad is not None:
             bad.write.mode("append").parquet(ctx.quarantine_path(spec.name))
         if staging_rows == 0:
