@@ -43,6 +43,7 @@ def test_type_labels_follow_the_ordered_rules(spark):
     assert out[0]["t"] == "ARRAY<BIGINT>" and out[4]["t"] == "VARCHAR(255)" and out[10]["t"] == "TIMESTAMP_NTZ"
 
 
+# Made-up response bodies for the test, including a non-JSON body and an error object.
 PAGES = [
     '{"odata.metadata": "m", "value": [{"odata.etag": "e", "Id": "1", "Owner": {"Address": {"Zip": "111"}}, '
     '"Tags": [1, 2]}, {"odata.etag": "f", "Id": "2", "Tags": []}]}',

@@ -36,6 +36,7 @@ class _FakeSession:
 
 
 def test_range_options_cover_every_row():
+    # A made-up connection property, only to see it passed through.
     opts = jdbc.range_options(5, 99, "id", 4, properties={"user": "u"})
     assert opts["partitionColumn"] == "id" and opts["lowerBound"] == "5" and opts["upperBound"] == "100"
     assert opts["numPartitions"] == "4" and opts["fetchsize"] == "50000" and opts["preferTimestampNTZ"] == "true"
