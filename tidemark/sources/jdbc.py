@@ -3,7 +3,7 @@
 ``read_table`` splits the read into ``partitions`` ranges of a numeric
 column; Spark adds ``OR col IS NULL`` to the first range, so rows with a null
 split value are read exactly once.  Rows are fetched ``fetch_size`` at a
-time (the original page size, 50,000).  With ``since``, the lookback
+time (50,000 by default).  With ``since``, the lookback
 condition becomes a filter on the DataFrame, which Spark pushes into each
 range's WHERE clause, so only changed rows leave the database.  Timestamps
 are read without zone.
