@@ -167,3 +167,18 @@ def test_ordered_scans_split_a_hot_key(spark):
     assert all(prev[(1, t)] == (t - 1 if t else None) for t in range(400))
     assert all(nxt[(1, t)] == (t + 1 if t < 399 else None) for t in range(400))
     assert prev[(None, 0)] is None and prev[(None, 2)] == 1 and nxt[(2, 4)] is None
+
+
+def test_evolve_types_new_columns_by_labels(spark):
+    from pyspark.sql import types as T
+
+    from tidemark.functions.types import spark_type_for_label
+    from tidemark.operators.schema import evolve
+
+    target = spark.createDataFrame([(1, "a")], "ID bigint, NAME string")
+    source = T.StructType([T.StructField("ID", T.LongType()), T.StructField("WEIGHT_KG", T.DecimalType(6, 2)),
+                           T.StructField("BORN", T.DateType())])
+    labels = {"WEIGHT_KG": "FLOAT", "BORN": "VARCHAR (10000)"}
+    out = evolve(target, source, {k: spark_type_for_label(v) for k, v in labels.items()})
+    assert out.schema.simpleString() == "struct<ID:bigint,NAME:string,WEIGHT_KG:double,BORN:string>"
+    assert evolve(target, source).schema["WEIGHT_KG"].dataType == T.DecimalType(6, 2)

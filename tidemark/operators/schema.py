@@ -69,18 +69,25 @@ def missing_columns(target: T.StructType, source: T.StructType) -> list[T.Struct
     return [f for f in source.fields if f.name.lower() not in have]
 
 
-def evolved_schema(target: T.StructType, source: T.StructType) -> T.StructType:
+def evolved_schema(
+    target: T.StructType, source: T.StructType, types: dict[str, T.DataType] | None = None
+) -> T.StructType:
     """The target's schema plus the source columns it lacks, appended in source order.
 
     Existing columns keep their names, order and types; nothing is dropped.
+    A new column takes the source's own type unless ``types`` (by upper-cased
+    name, e.g. from catalog labels) gives another.
     """
-    added = [T.StructField(f.name, f.dataType, True) for f in missing_columns(target, source)]
+    chosen = {k.upper(): v for k, v in (types or {}).items()}
+    added = [
+        T.StructField(f.name, chosen.get(f.name.upper(), f.dataType), True) for f in missing_columns(target, source)
+    ]
     return T.StructType(list(target.fields) + added)
 
 
-def evolve(target: DataFrame, source_schema: T.StructType) -> DataFrame:
+def evolve(target: DataFrame, source_schema: T.StructType, types: dict[str, T.DataType] | None = None) -> DataFrame:
     """``target`` with the source's missing columns added as typed nulls."""
-    return align(target, evolved_schema(target.schema, source_schema))
+    return align(target, evolved_schema(target.schema, source_schema, types))
 
 
 def spark_type_name(dtype: T.DataType) -> str:

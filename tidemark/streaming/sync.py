@@ -110,7 +110,9 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
         if not target.exists():
             target.create_empty(batch.schema)
         target.add_columns(batch.schema)
-        new_rows = append_versions(target.read(), align(batch, target.schema), spec.keys, spec.version)
+        new_rows = append_versions(
+            target.read(), align(batch, target.schema), spec.keys, spec.version, batch_rows=staging_rows
+        )
         target.append(new_rows)
     finally:
         staging.reset()
