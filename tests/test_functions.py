@@ -86,3 +86,15 @@ def test_lookback_boundary(spark):
     df = spark.createDataFrame([c[:2] for c in cases], "inserted_at timestamp_ntz, updated_at timestamp_ntz")
     kept = df.select(F.coalesce(changed_since(["inserted_at", "updated_at"], cutoff), F.lit(False))).collect()
     assert [r[0] for r in kept] == [c[2] for c in cases]
+
+
+def test_strict_unwrap_raises_on_each_bad_body(spark):
+    import pytest
+
+    good = spark.createDataFrame([(0, "t", 200, PAGES[0]), (2, "t", 200, PAGES[2])],
+                                 "page_id bigint, installation_id string, status int, body string")
+    assert page_records(good, page_columns=("page_id",), strict=True).count() == 2
+    for body in PAGES[3:]:
+        pages = spark.createDataFrame([(9, "t", 200, body)], "page_id bigint, installation_id string, status int, body string")
+        with pytest.raises(Exception, match="without a record array"):
+            page_records(pages, page_columns=("page_id",), strict=True).collect()

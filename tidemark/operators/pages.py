@@ -45,16 +45,27 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return annotate(pages).filter(F.col("good"))
 
 
-def page_records(pages: DataFrame, page_columns=("page_id", "run_at", "mode", "entity", "installation_id")) -> DataFrame:
+def page_records(
+    pages: DataFrame,
+    page_columns=("page_id", "run_at", "mode", "entity", "installation_id"),
+    strict: bool = False,
+) -> DataFrame:
     """One row per record of a good page: the page columns, ``position`` and ``record``.
 
     An empty array yields no rows and is not an error; a malformed page yields
-    none either (see :func:`quarantine`).
+    none either (see :func:`quarantine`), unless ``strict``: then a 200
+    response without a record array fails the job, naming the reason.
     """
     # An outer explode, filtered on its output: Catalyst cannot push that
     # filter below the projection, so each body is parsed exactly once (an
     # inner explode would add an inferred filter that parses it again).
-    exploded = annotate(pages).select(
+    annotated = annotate(pages)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("API response without a record array: "), F.col("bad_reason")))
+        annotated = annotated.withColumn(
+            "records", F.when(F.col("bad_reason").isNotNull(), failure.cast("array<variant>")).otherwise(F.col("records"))
+        )
+    exploded = annotated.select(
         *[F.col(c) for c in page_columns],
         F.posexplode_outer("records").alias("position", "record"),
     )
