@@ -33,8 +33,7 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get() if jdir.isDefined() else None
+    return spark.sparkContext.getCheckpointDir()
 
 
 def shared_root(spark: SparkSession) -> str:
