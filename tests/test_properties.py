@@ -59,3 +59,53 @@ def test_replayed_batch_changes_nothing(spark, target, batch):
     full = merge_current_state(clean, b, ["ID"], "UPDATED_AT", len(batch), clean=False, batch_wins_ties=False)
     assert {r["ID"]: r["UPDATED_AT"] for r in full.collect() if r["ID"] is not None} == {
         r["ID"]: r["UPDATED_AT"] for r in once.collect() if r["ID"] is not None}
+
+
+@SETTINGS
+@given(data=rows)
+def test_rank_versions_numbers_newest_first(spark, data):
+    from tidemark.operators.latest import rank_versions
+
+    out = rank_versions(spark.createDataFrame(data, ROWS), ["ID"], "UPDATED_AT").collect()
+    assert len(out) == len(data)
+    groups: dict = {}
+    for r in out:
+        groups.setdefault(r["ID"], []).append((r["RANK_IN_KEY"], r["UPDATED_AT"]))
+    for ranked in groups.values():
+        ranked.sort()
+        assert [k for k, _ in ranked] == list(range(1, len(ranked) + 1))
+        stamps = [u for _, u in ranked]
+        dated = [u for u in stamps if u is not None]
+        assert stamps == sorted(dated, reverse=True) + [None] * (len(stamps) - len(dated))
+
+
+@SETTINGS
+@given(data=rows)
+def test_literal_clean_up_matches_its_statement(spark, data):
+    from tidemark.operators.latest import drop_superseded_literal
+
+    out = drop_superseded_literal(spark.createDataFrame(data, ROWS), ["ID"], "UPDATED_AT")
+    doomed = set()
+    by_id: dict = {}
+    for r in data:
+        by_id.setdefault(r[0], []).append(r)
+    for versions in by_id.values():
+        ranked = sorted(versions, key=lambda r: (r[1] is None, -(r[1] or 0)))
+        for r in ranked[1:]:
+            if r[0] is not None and r[1] is not None:
+                doomed.add((r[0], r[1]))
+    want = [r for r in data if (r[0], r[1]) not in doomed]
+    assert _multiset(out) == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(data=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30)), max_size=40, unique=True))
+def test_neighbours_match_a_sorted_scan(spark, data):
+    from tidemark.operators.ordered import with_neighbour
+
+    df = spark.createDataFrame(data, "k bigint, t bigint")
+    prev = {(r["k"], r["t"]): r["p_t"] for r in with_neighbour(df, ["k"], "t", ["t"], "previous", "p_", 4).collect()}
+    for k in {x[0] for x in data}:
+        ts = sorted(t for kk, t in data if kk == k)
+        for i, t in enumerate(ts):
+            assert prev[(k, t)] == (ts[i - 1] if i else None)
