@@ -85,3 +85,15 @@ def dedupe(df: DataFrame) -> DataFrame:
     repeated many times is collapsed before the shuffle.
     """
     return df.dropDuplicates()
+
+
+def row_fingerprint(df: DataFrame, columns=None) -> Column:
+    """A 256-bit fingerprint of each row's values (SHA-256 of its JSON form, nulls kept).
+
+    Counting distinct rows by fingerprint moves 32 bytes per row through the
+    shuffle instead of the whole row; two different rows share one only if
+    SHA-256 collides.
+    """
+    names = list(columns or df.columns)
+    fields = F.struct(*[col(c) for c in names])
+    return F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import ts_literal
 from tidemark.operators.latest import keep_latest
-from tidemark.operators.normalize import col
+from tidemark.operators.normalize import col, row_fingerprint
 from tidemark.operators.ordered import with_neighbour
 from tidemark.plans import schedule
 from tidemark.sources.landed import read_landed
@@ -102,7 +102,10 @@ def version_diffs(spark: SparkSession, folder: str) -> DataFrame:
 def version_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: invoices, distinct versions, stored rows and exact duplicate rows."""
     history = read_landed(spark, folder, "wh_invoices")
-    distinct = history.groupBy(*[col(c) for c in history.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    fp = row_fingerprint(history)
+    distinct = history.groupBy(fp.alias("__fp"), "INSTALLATIONID", "ID", CHANGE_DATE).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
     return distinct.groupBy("INSTALLATIONID").agg(
         F.count_distinct("ID").cast("bigint").alias("invoices"),
         F.count_distinct(F.struct("ID", CHANGE_DATE)).cast("bigint").alias("versions"),

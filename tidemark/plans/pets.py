@@ -17,7 +17,7 @@ from tidemark.functions.text import stringify_timestamps
 from tidemark.functions.time import hours_between, minus_days, seconds_between
 from tidemark.operators.latest import drop_superseded_literal, keep_latest, rank_versions
 from tidemark.operators.merge import append_versions, delete_matching, replace_matching
-from tidemark.operators.normalize import col, upper_names
+from tidemark.operators.normalize import col, row_fingerprint, upper_names
 from tidemark.operators.schema import align, evolve
 from tidemark.plans import schedule
 from tidemark.sources.landed import read_landed
@@ -70,9 +70,14 @@ def dedupe_staged_batch(spark: SparkSession, folder: str, run_at=schedule.LATEST
     return batches.filter(F.col("run_at") == ts_literal(run_at)).dropDuplicates()
 
 
-def _distinct_row_counts(batches: DataFrame) -> DataFrame:
-    """Distinct rows with how often each occurs (partial aggregation map-side)."""
-    return batches.groupBy(*[col(c) for c in batches.columns]).agg(F.count(F.lit(1)).alias("__n"))
+def _distinct_row_counts(batches: DataFrame, keep=("run_at", "id", "updated_at", "inserted_at")) -> DataFrame:
+    """Distinct rows (by fingerprint) with how often each occurs, keeping ``keep`` columns.
+
+    Only the fingerprint and the kept columns cross the shuffle, with a
+    partial aggregate before it.
+    """
+    fp = row_fingerprint(batches)
+    return batches.groupBy(fp.alias("__fp"), *[col(c) for c in keep]).agg(F.count(F.lit(1)).alias("__n"))
 
 
 def in_batch_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
