@@ -132,3 +132,13 @@ def test_version_rank_numbers_newest_first(spark, data_root, scale):
         dated = [u for u in stamps if u is not None]
         assert dated == sorted(dated, reverse=True)
         assert stamps == dated + [None] * (len(stamps) - len(dated))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_deterministic_tie_picks_match_sql(spark, data_root, scale):
+    from tests.compare import assert_matches_sql
+
+    folder = os.path.join(data_root, scale)
+    assert_matches_sql(pets.version_rank(spark, folder), folder, pets.VERSION_RANK_SQL)
+    assert_matches_sql(pets.keep_latest_rows(spark, folder), folder, pets.KEEP_LATEST_ROWS_SQL)
+    assert_matches_sql(history.history_as_of(spark, folder), folder, history.HISTORY_AS_OF_SQL)

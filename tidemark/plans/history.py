@@ -157,3 +157,16 @@ SELECT INSTALLATIONID, count(DISTINCT ID)::BIGINT AS invoices,
                     WHERE d.INSTALLATIONID IS NOT DISTINCT FROM w.INSTALLATIONID))::BIGINT AS duplicate_rows
 FROM wh_invoices w GROUP BY INSTALLATIONID
 """
+
+# The greatest whole row wins a tie, so this states the exact result.
+HISTORY_AS_OF_SQL = """
+SELECT INSTALLATIONID, ID, APICREATEDATE, APILASTCHANGEDATE, STATUS, TOTAL, PAID FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY INSTALLATIONID, ID
+    ORDER BY s DESC NULLS LAST, APICREATEDATE DESC NULLS LAST, APILASTCHANGEDATE DESC NULLS LAST,
+             STATUS DESC NULLS LAST, TOTAL DESC NULLS LAST, PAID DESC NULLS LAST) AS rn
+  FROM (SELECT *, coalesce(APILASTCHANGEDATE, APICREATEDATE) AS s FROM wh_invoices
+        WHERE INSTALLATIONID IS NOT NULL AND ID IS NOT NULL
+          AND coalesce(APILASTCHANGEDATE, APICREATEDATE) <= TIMESTAMP '2024-01-20 00:00:00') x) r
+WHERE rn = 1
+"""

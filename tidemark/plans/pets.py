@@ -437,3 +437,25 @@ INCREMENTAL_SCAN_PETS_SQL = """
 SELECT * FROM pg_pets
 WHERE inserted_at >= TIMESTAMP '2024-01-29 00:00:00' OR updated_at >= TIMESTAMP '2024-01-29 00:00:00'
 """
+
+# Ties above are resolved deterministically (the greatest whole row wins, and
+# ranks follow the remaining columns), so these state the exact result.
+VERSION_RANK_SQL = """
+SELECT ID, UPDATED_AT, STATUS,
+       row_number() OVER (PARTITION BY ID ORDER BY UPDATED_AT DESC NULLS LAST, STATUS ASC NULLS FIRST)::BIGINT
+         AS RANK_IN_KEY
+FROM wh_pets
+"""
+
+KEEP_LATEST_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ID ORDER BY UPDATED_AT DESC NULLS LAST, INSERTED_AT DESC NULLS LAST, USER_ID DESC NULLS LAST,
+      CLINIC_ID DESC NULLS LAST, NAME DESC NULLS LAST, SPECIES DESC NULLS LAST, BREED DESC NULLS LAST,
+      BIRTH_DATE DESC NULLS LAST, STATUS DESC NULLS LAST, MICROCHIP DESC NULLS LAST, NOTES DESC NULLS LAST,
+      IS_INSURED DESC NULLS LAST) AS rn
+  FROM wh_pets WHERE ID IS NOT NULL) r
+WHERE rn = 1
+UNION ALL
+SELECT * FROM wh_pets WHERE ID IS NULL
+"""
