@@ -142,3 +142,4 @@ def test_deterministic_tie_picks_match_sql(spark, data_root, scale):
     assert_matches_sql(pets.version_rank(spark, folder), folder, pets.VERSION_RANK_SQL)
     assert_matches_sql(pets.keep_latest_rows(spark, folder), folder, pets.KEEP_LATEST_ROWS_SQL)
     assert_matches_sql(history.history_as_of(spark, folder), folder, history.HISTORY_AS_OF_SQL)
+    assert_matches_sql(history.compact_version_history(spark, folder), folder, history.COMPACT_VERSION_HISTORY_SQL)

@@ -170,3 +170,17 @@ SELECT INSTALLATIONID, ID, APICREATEDATE, APILASTCHANGEDATE, STATUS, TOTAL, PAID
           AND coalesce(APILASTCHANGEDATE, APICREATEDATE) <= TIMESTAMP '2024-01-20 00:00:00') x) r
 WHERE rn = 1
 """
+
+# The greatest whole row wins a tie, so this states the exact result.
+COMPACT_VERSION_HISTORY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY INSTALLATIONID, ID
+    ORDER BY APILASTCHANGEDATE DESC NULLS LAST, APICREATEDATE DESC NULLS LAST, APILASTCHANGEDATE DESC NULLS LAST,
+             APIREMOVEDDATE DESC NULLS LAST, INVOICENUMBER DESC NULLS LAST, CLIENT_ID DESC NULLS LAST,
+             CLIENT_NAME DESC NULLS LAST, CLIENT_ADDRESS_CITY DESC NULLS LAST, CLIENT_ADDRESS_ZIP DESC NULLS LAST,
+             TOTAL DESC NULLS LAST, CURRENCY DESC NULLS LAST, STATUS DESC NULLS LAST, LINES DESC NULLS LAST,
+             MEMO DESC NULLS LAST, PAID DESC NULLS LAST) AS rn
+  FROM wh_invoices WHERE INSTALLATIONID IS NOT NULL AND ID IS NOT NULL) r
+WHERE rn = 1
+"""
