@@ -182,3 +182,14 @@ def test_evolve_types_new_columns_by_labels(spark):
     out = evolve(target, source, {k: spark_type_for_label(v) for k, v in labels.items()})
     assert out.schema.simpleString() == "struct<ID:bigint,NAME:string,WEIGHT_KG:double,BORN:string>"
     assert evolve(target, source).schema["WEIGHT_KG"].dataType == T.DecimalType(6, 2)
+
+
+def test_fingerprint_dedupe_equals_exact_dedupe(spark, data_root):
+    from tidemark.operators.normalize import dedupe_by_fingerprint
+    from tidemark.sources.landed import read_landed
+
+    for scale in ("sf0.01", "odd"):
+        batches = read_landed(spark, os.path.join(data_root, scale), "pet_batches")
+        got = sorted(map(tuple, dedupe_by_fingerprint(batches).collect()), key=repr)
+        want = sorted(map(tuple, batches.dropDuplicates().collect()), key=repr)
+        assert got == want

@@ -78,13 +78,37 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def dedupe(df: DataFrame) -> DataFrame:
+# Batches above this many rows are de-duplicated by fingerprint first.
+LARGE_BATCH_ROWS = 10_000_000
+# Repeated fingerprints up to this many are broadcast (32 bytes each).
+REPEATED_FINGERPRINT_LIMIT = 2_000_000
+
+
+def dedupe(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Drop exact repeated rows (all columns, nulls equal, arrays by element).
 
     Planned as a hash aggregate with a map-side partial step, so a row
-    repeated many times is collapsed before the shuffle.
+    repeated many times is collapsed before the shuffle.  For a batch known
+    to hold more than ``LARGE_BATCH_ROWS`` rows, only fingerprints cross the
+    shuffle first: rows whose fingerprint occurs once pass through a
+    broadcast anti-join untouched, and just the rows sharing a fingerprint go
+    through the exact de-duplication (so even a hash collision loses no row).
     """
-    return df.dropDuplicates()
+    if rows is None or rows <= LARGE_BATCH_ROWS:
+        return df.dropDuplicates()
+    return dedupe_by_fingerprint(df)
+
+
+def dedupe_by_fingerprint(df: DataFrame, limit: int = REPEATED_FINGERPRINT_LIMIT) -> DataFrame:
+    """Exact de-duplication that shuffles whole rows only where fingerprints repeat."""
+    tagged = df.withColumn("__fp", row_fingerprint(df))
+    repeated = tagged.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__fp")
+    if repeated.count() > limit:
+        return df.dropDuplicates()
+    repeated = F.broadcast(repeated)
+    unique = tagged.join(repeated, "__fp", "left_anti").drop("__fp")
+    collapsed = tagged.join(repeated, "__fp", "left_semi").drop("__fp").dropDuplicates()
+    return unique.unionByName(collapsed)
 
 
 def row_fingerprint(df: DataFrame, columns=None) -> Column:
