@@ -26,8 +26,8 @@ from tidemark.sources.landed import read_landed
 
 HELD_OUT = (5, 0)
 MAX_TERMS = 4096
-# Likelihood ratio (G) of a term with the label; chance alone reaches it once in 10**8 terms.
-LEAST_ASSOCIATION = 33.0
+# Likelihood ratio (G) of a term with the label; chance alone reaches it once in 10**6 terms.
+LEAST_ASSOCIATION = 24.0
 NEIGHBOURS = 15
 BLOCK = 256
 # Weight of the base rate against that of one example with the same vector.
