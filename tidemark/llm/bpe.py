@@ -15,6 +15,7 @@ import heapq
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -41,7 +42,7 @@ def normalized(text: str) -> str:
 
 
 class BytePairCodec(dict):
-    """Maps white-space-free chunks to their token ids; encodes a missing one on first use."""
+    """Maps white-space-free chunks to their token ids (packed 32-bit integers); encodes a missing one on first use."""
 
     def __init__(self, tokenizer_json: str) -> None:
         super().__init__()
@@ -53,7 +54,7 @@ class BytePairCodec(dict):
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._split_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")" if self._special else "(?!)")
         self._letters = byte_letters()
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, bytes] = {}
         self._strings = [""] * (1 + max([*self._ids.values(), *self._special.values()]))
         for string, i in chain(self._ids.items(), self._special.items()):
             self._strings[i] = string
@@ -64,7 +65,8 @@ class BytePairCodec(dict):
         after = [*range(1, len(symbols)), -1]
         before = [*range(-1, len(symbols) - 1)]
         ranks = self._ranks
-        queue = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in ranks]
+        rank = ranks.get
+        queue = [(r, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if (r := rank(pair)) is not None]
         heapq.heapify(queue)
         while queue:
             _, left, pair = heapq.heappop(queue)
@@ -78,34 +80,37 @@ class BytePairCodec(dict):
             for i in (before[left], left):
                 if i >= 0 and after[i] >= 0:
                     new = (symbols[i], symbols[after[i]])
-                    if new in ranks:
-                        heapq.heappush(queue, (ranks[new], i, new))
+                    if (r := rank(new)) is not None:
+                        heapq.heappush(queue, (r, i, new))
         return [self._ids[s] for s in symbols if s is not None and s in self._ids]
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         ids = self._pieces.get(piece)
         if ids is None:
             if len(self._pieces) >= CACHED_CHUNKS:
                 self._pieces.clear()
-            ids = self._pieces[piece] = self.merge(piece.encode().decode("latin-1").translate(self._letters))
+            ids = array("i", self.merge(piece.encode().decode("latin-1").translate(self._letters))).tobytes()
+            self._pieces[piece] = ids
         return ids
 
-    def __missing__(self, chunk: str) -> list[int]:
+    def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
-        ids: list[int] = []
-        for part in self._split_special.split(chunk):
-            if part in self._special:
-                ids.append(self._special[part])
-            else:
-                for piece in PIECES.findall(normalized(part)):
-                    ids += self._piece(piece)
+        if chunk.isascii() and chunk.isalpha():
+            ids = self._piece(chunk.lower())
+        else:
+            ids = b""
+            for part in self._split_special.split(chunk):
+                if part in self._special:
+                    ids += array("i", [self._special[part]]).tobytes()
+                else:
+                    ids += b"".join(map(self._piece, PIECES.findall(normalized(part))))
         self[chunk] = ids
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; a null text has none."""
-        return list(chain.from_iterable(map(self.__getitem__, DROPPING.findall(text or ""))))
+        return np.frombuffer(b"".join(map(self.__getitem__, DROPPING.findall(text or ""))), "i4")
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of ``ids``, joined by a space as the file names no decoder."""
@@ -128,7 +133,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = codec(tokenizer).encode
         for part in slices(batches, "text"):
-            rows = [np.array(to_ids(t), "i4") for t in part.column("text").to_pylist()]
+            rows = [to_ids(t) for t in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, rows)], dtype="i4")
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "token_ids"])
