@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import documents, fold_ascii, landed, staged
 from tidemark.session import new_run_folder
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commits upload what changed, and many small stores take no disk ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -40,7 +45,8 @@ def remember(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     A later call with the same two folders takes in only newly landed files.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     entries = (
         session.readStream.schema("doc_id long, digest string, located_in string")
