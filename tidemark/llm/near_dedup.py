@@ -128,19 +128,21 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     pairs = small.toDF("bucket", "a").join(small.toDF("bucket", "b"), "bucket").where("a < b").select("a", "b")
     large = staged(shared.where(F.col("size") > SMALL_BUCKET).join(met, "id").select("bucket", "id", "met"), "large-buckets")
     while True:
-        placed = large.join(labels, large.id == labels.node).drop("node")
+        placed = staged(large.join(labels, large.id == labels.node).drop("node"), "placed")
         apart = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("apart")).where("apart").select("bucket")
         order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
         hubs = placed.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= HUBS).join(apart, "bucket")
-        hubs = staged(hubs.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hubs")
-        stars = placed.join(hubs, "bucket").where("component <> hub_component").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        hubs = staged(hubs.groupBy("bucket").agg(F.collect_list(F.struct("id", "component")).alias("hubs")), "hubs")
+        # A member meets the same hubs in many of its buckets; each pair counts once.
+        met_hubs = placed.join(hubs, "bucket").groupBy("id", "component").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
+        others = F.filter("hubs", lambda hub: hub.component != F.col("component"))
+        stars = met_hubs.select("id", F.explode(others.getField("id")).alias("hub")).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         links = staged(confirmed(pairs.unionByName(stars).distinct(), sets, percent), "links")
         if links.isEmpty():
             break
         labels = merge_components(labels, links)
         # Hubs have now met all others of their bucket; buckets in one piece are done.
-        spent = hubs.select("bucket", F.col("hub").alias("id"))
-        large = staged(large.join(hubs.select("bucket").distinct(), "bucket", "left_semi").join(spent, ["bucket", "id"], "left_anti"), "large-buckets")
+        large = staged(large.join(hubs, "bucket").where(~F.array_contains(F.col("hubs.id"), F.col("id"))).select("bucket", "id", "met"), "large-buckets")
         pairs = pairs.limit(0)
 
     groups = classes.select("set_digest", "id").join(labels, classes.id == labels.node, "left").select("set_digest", F.coalesce("component", "id").alias("component"))
