@@ -8,17 +8,16 @@ kept in a bounded cache as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 # White space as the tokenizer files' patterns define it (Unicode White_Space).
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 KEEPING = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 DROPPING = re.compile(f"[^{WHITE_SPACE}]+")
 # One word of Latin letters, perhaps after one space: a single piece to both files' split patterns.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 1_500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -55,9 +54,9 @@ class ChunkIds(dict):
             if word != chunk:
                 return self[word]
             pieces = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
-            ids = np.array([p.id for p in pieces], "<u4").tobytes()
+            ids = array("I", [p.id for p in pieces]).tobytes()
         else:
-            ids = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         self[chunk] = ids
         return ids
 
