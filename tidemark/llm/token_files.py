@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.library_tokens import chunk_ids
-from tidemark.llm.tables import documents, slices, tokenizer_json
+from tidemark.llm.tables import documents, slices, staged, tokenizer_json
 from tidemark.session import new_run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -84,9 +84,8 @@ def locate(tokens: DataFrame) -> DataFrame:
                 ["file", "doc_id", "n_tokens", "ids_crc32"],
             )
 
-    rows = tokens.select(F.col("_metadata.file_name").alias("file"), "doc_id", "token_ids").mapInArrow(
-        run, "file string, doc_id long, n_tokens long, ids_crc32 long"
-    )
+    named = tokens.select(F.col("_metadata.file_name").alias("file"), "doc_id", "token_ids")
+    rows = staged(named.mapInArrow(run, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-counts")
     in_file = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     running = rows.withColumn("before", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
     # One row per file: the files are in id order, and so are their names.
