@@ -184,12 +184,43 @@ def test_evolve_types_new_columns_by_labels(spark):
     assert evolve(target, source).schema["WEIGHT_KG"].dataType == T.DecimalType(6, 2)
 
 
-def test_fingerprint_dedupe_equals_exact_dedupe(spark, data_root):
-    from tidemark.operators.normalize import dedupe_by_fingerprint
-    from tidemark.sources.landed import read_landed
+def test_fingerprint_is_equal_where_rows_are(spark):
+    """Made-up rows that differ by a microsecond or only in the sign of zero."""
+    from tidemark.operators.normalize import row_fingerprint
+
+    rows = spark.sql("""
+        SELECT * FROM VALUES
+            (TIMESTAMP_NTZ '2024-01-01 00:00:00.000001', 0D, array(0D)), (TIMESTAMP_NTZ '2024-01-01 00:00:00.000002', 0D, array(0D)),
+            (TIMESTAMP_NTZ '2024-01-01 00:00:00.000001', -0D, array(-0D)) AS t(at, n, list)""")
+    assert rows.select(row_fingerprint(rows)).distinct().count() == rows.dropDuplicates().count() == 2
+
+
+def test_ordered_scan_without_exchange_reuse(spark):
+    from tidemark.operators.ordered import running_sum
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(200_000).selectExpr("id % 2 as k", "hash(id) as at", "1L as one")
+        ranks = running_sum(rows, ["k"], [F.col("at"), F.col("one")], "one", "nth", partitions=7)
+        assert ranks.groupBy("k").agg(F.countDistinct("nth").alias("n")).where("n < 99000").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_union_batches_keeps_repeats_and_fills_missing_columns(spark):
+    from tidemark.operators.normalize import union_batches
+
+    a, b = spark.sql("SELECT 1 AS id, 'x' AS name"), spark.sql("SELECT 1 AS id, 2.5D AS weight")
+    got = sorted(map(tuple, union_batches([a, a, b]).collect()), key=repr)
+    assert got == [(1, "x", None), (1, "x", None), (1, None, 2.5)] or sorted(got, key=repr) == sorted([(1, "x", None), (1, "x", None), (1, None, 2.5)], key=repr)
+
+
+def test_bodies_beyond_one_variant_give_the_same_records(spark, sf0001, monkeypatch):
+    from tidemark.functions import pages as page_functions
+    from tidemark.operators.pages import page_records
 
-    for scale in ("sf0.01", "odd"):
-        batches = read_landed(spark, os.path.join(data_root, scale), "pet_batches")
-        got = sorted(map(tuple, dedupe_by_fingerprint(batches).collect()), key=repr)
-        want = sorted(map(tuple, batches.dropDuplicates().collect()), key=repr)
-        assert got == want
+    pages = spark.read.parquet(f"{sf0001}/api_pages.parquet")
+    rows = lambda: sorted((r.page_id, r.position, r.record) for r in page_records(pages).selectExpr("page_id", "position", "to_json(record) as record").collect())
+    whole = rows()
+    monkeypatch.setattr(page_functions, "VARIANT_BYTES", 0)
+    assert rows() == whole

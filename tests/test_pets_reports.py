@@ -24,6 +24,7 @@ CASES = [
     (pets.merge_drift_keys, pets.MERGE_DRIFT_KEYS_SQL),
     (pets.align_to_target, pets.ALIGN_TO_TARGET_SQL),
     (pets.uppercase_columns, pets.UPPERCASE_COLUMNS_SQL),
+    (pets.pooled_pets, pets.POOLED_PETS_SQL),
     (pets.timestamps_to_strings, pets.TIMESTAMPS_TO_STRINGS_SQL),
     (pets.missed_changes, pets.MISSED_CHANGES_SQL),
     (pets.reconcile_target, pets.RECONCILE_TARGET_SQL),

@@ -34,9 +34,10 @@ def _summary(pages):
     rows = {r["installation_id"]: r["n"] for r in recs.groupBy("installation_id").agg(F.count("*").alias("n")).collect()}
     requests = {
         r["installation_id"]: r["requests"]
-        for r in pages.groupBy("installation_id").agg(F.sum("attempt").alias("requests")).collect()
+        for r in pages.groupBy("installation_id").agg(F.count("*").alias("requests")).collect()
     }
-    errors = {r["installation_id"] for r in pages.filter(F.col("error").isNotNull()).collect()}
+    lost = pages.groupBy("installation_id", "skip").agg(F.min(F.col("error").isNotNull()).alias("lost")).filter("lost")
+    errors = {r["installation_id"] for r in lost.collect()}
     return rows, requests, errors
 
 
@@ -59,10 +60,23 @@ def test_failing_tenant_raises_by_default(spark):
 def test_skip_mode_reports_error_rows(spark):
     rows, requests, errors = _summary(_read(spark, ["down", "partial", "short"], on_error="skip"))
     assert rows == {"partial": 2, "short": 3}
-    assert requests == {"down": 7, "partial": 8, "short": 2}
+    # After a lost page the listing goes on; three in a row end it, a lost first page at once.
+    assert requests == {"down": 7, "partial": 1 + 3 * 7, "short": 2}
     assert errors == {"down", "partial"}
 
 
+def test_tenant_list_is_requested_with_the_login(monkeypatch):
+    """The login is made up for the test."""
+    from tidemark.sources import rest
+
+    seen = {}
+    monkeypatch.setenv("MADE_UP_USER", "u")
+    monkeypatch.setenv("MADE_UP_PASSWORD", "p")
+    monkeypatch.setattr(rest, "resolve_transport", lambda name: lambda url, headers, timeout: seen.update(headers) or (200, "[]"))
+    assert rest.list_tenants({"tenants_url": "u", "user_env": "MADE_UP_USER", "password_env": "MADE_UP_PASSWORD"}) == []
+    assert seen["Authorization"] == "Basic dTpw"
+
+
 def test_filter_and_page_length():
     assert odata_filter("all", None) == "APIRemovedDate eq null"
     assert "APICreateDate ge datetime'2024-01-29T00:00:00.000000'" in odata_filter("latest", "2024-01-29T00:00:00.000000")

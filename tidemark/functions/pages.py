@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 RECORD_ARRAY_FIELD = "value"
 NOT_JSON = "not_json"
 NO_VALUE_ARRAY = "no_value_array"
+# One VARIANT holds at most 128 MiB; larger bodies are read record by record.
+VARIANT_BYTES = 100 << 20
 
 
 def _c(col: Column | str) -> Column:
@@ -33,6 +35,15 @@ def record_array(body: Column | str = "body", field: str = RECORD_ARRAY_FIELD) -
     return F.try_variant_get(parsed_body(body), field_path(field), "array<variant>")
 
 
+def large_body(body: Column | str = "body") -> Column:
+    """A body too large for one VARIANT: its ``value`` elements as texts and, if it is not JSON, its text in ``bad``.
+
+    Null for bodies of ordinary size.
+    """
+    read = F.from_json(_c(body), f"{RECORD_ARRAY_FIELD} array<string>, bad string", {"columnNameOfCorruptRecord": "bad"})
+    return F.when(F.octet_length(_c(body)) > VARIANT_BYTES, read)
+
+
 def is_good_page(status: Column | str = "status", body: Column | str = "body") -> Column:
     """Status 200 and a JSON object body with an array member ``value``."""
     return (_c(status) == 200) & record_array(body).isNotNull()

@@ -78,46 +78,36 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-# Batches above this many rows are de-duplicated by fingerprint first.
-LARGE_BATCH_ROWS = 10_000_000
-# Repeated fingerprints up to this many are broadcast (32 bytes each).
-REPEATED_FINGERPRINT_LIMIT = 2_000_000
-
-
-def dedupe(df: DataFrame, rows: int | None = None) -> DataFrame:
+def dedupe(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows (all columns, nulls equal, arrays by element).
 
-    Planned as a hash aggregate with a map-side partial step, so a row
-    repeated many times is collapsed before the shuffle.  For a batch known
-    to hold more than ``LARGE_BATCH_ROWS`` rows, only fingerprints cross the
-    shuffle first: rows whose fingerprint occurs once pass through a
-    broadcast anti-join untouched, and just the rows sharing a fingerprint go
-    through the exact de-duplication (so even a hash collision loses no row).
+    Planned as an aggregate with a map-side partial step, so a row repeated
+    many times is collapsed before the shuffle.
     """
-    if rows is None or rows <= LARGE_BATCH_ROWS:
-        return df.dropDuplicates()
-    return dedupe_by_fingerprint(df)
+    return df.dropDuplicates()
 
 
-def dedupe_by_fingerprint(df: DataFrame, limit: int = REPEATED_FINGERPRINT_LIMIT) -> DataFrame:
-    """Exact de-duplication that shuffles whole rows only where fingerprints repeat."""
-    tagged = df.withColumn("__fp", row_fingerprint(df))
-    repeated = tagged.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__fp")
-    if repeated.count() > limit:
-        return df.dropDuplicates()
-    repeated = F.broadcast(repeated)
-    unique = tagged.join(repeated, "__fp", "left_anti").drop("__fp")
-    collapsed = tagged.join(repeated, "__fp", "left_semi").drop("__fp").dropDuplicates()
-    return unique.unionByName(collapsed)
+def _comparable(value: Column, dtype: T.DataType) -> Column:
+    """``value`` with -0.0 as 0.0 at any depth, as grouping compares them."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return value + F.lit(0.0).cast(dtype)
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: _comparable(x, dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        fields = [_comparable(value.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
 
 
 def row_fingerprint(df: DataFrame, columns=None) -> Column:
-    """A 256-bit fingerprint of each row's values (SHA-256 of its JSON form, nulls kept).
+    """A 256-bit fingerprint of each row's values, equal for rows that grouping calls equal.
 
-    Counting distinct rows by fingerprint moves 32 bytes per row through the
-    shuffle instead of the whole row; two different rows share one only if
-    SHA-256 collides.
+    It is the SHA-256 of the row's JSON form with nulls kept and timestamps to
+    the microsecond.  Counting distinct rows by fingerprint moves 32 bytes per
+    row through the shuffle instead of the whole row.
     """
     names = list(columns or df.columns)
-    fields = F.struct(*[col(c) for c in names])
-    return F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)
+    fields = F.struct(*[_comparable(col(c), df.schema[c].dataType).alias(c) for c in names])
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"ignoreNullFields": "false", "timestampFormat": exact, "timestampNTZFormat": exact}
+    return F.sha2(F.to_json(fields, options), 256)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.normalize import col
+from tidemark.session import new_run_folder
 
 SEG = "__seg"
 
@@ -29,11 +30,16 @@ def segments(df: DataFrame, keys, order: list[Column], partitions: int | None =
     """``df`` range-partitioned by (keys, order), each row tagged with its segment number.
 
     Segments are contiguous in (keys, order), so a key's rows in segment s
-    come before its rows in segment s + 1.
+    come before its rows in segment s + 1.  The tagged rows are written once
+    to the shared run folder: range boundaries come from a sample, so parts of
+    a plan that each computed them could disagree.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[col(k).asc_nulls_first() for k in keys], *order)
-    return ranged.withColumn(SEG, F.spark_partition_id())
+    tagged = ranged.withColumn(SEG, F.spark_partition_id())
+    path = new_run_folder(df.sparkSession, "segments")
+    tagged.write.parquet(path)
+    return df.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def running_sum(

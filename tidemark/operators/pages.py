@@ -24,17 +24,18 @@ def annotate(pages: DataFrame) -> DataFrame:
     ``bad_reason`` is not_json or no_value_array for a 200 page without a
     record array, and null otherwise.
     """
-    parsed = pages.withColumn(
-        "__parsed", F.when(F.col("status") == 200, P.parsed_body("body"))
-    )
-    arr = F.try_variant_get(F.col("__parsed"), P.field_path(P.RECORD_ARRAY_FIELD), "array<variant>")
+    ok = F.col("status") == 200
+    parsed = pages.withColumn("__parsed", F.when(ok, P.parsed_body("body"))).withColumn("__large", F.when(ok, P.large_body("body")))
+    small = F.try_variant_get(F.col("__parsed"), P.field_path(P.RECORD_ARRAY_FIELD), "array<variant>")
+    # A single record beyond the limit fails here rather than going missing.
+    arr = F.when(F.col("__large").isNull(), small).otherwise(F.transform(F.col("__large").getField(P.RECORD_ARRAY_FIELD), F.parse_json))
     annotated = parsed.withColumn("records", arr)
     return annotated.select(
         *[c for c in pages.columns],
         "records",
         F.coalesce(F.col("records").isNotNull(), F.lit(False)).alias("good"),
-        F.when(F.col("status") != 200, F.lit(None).cast("string"))
-        .when(F.col("__parsed").isNull(), F.lit(P.NOT_JSON))
+        F.when(~F.col("status").eqNullSafe(200), F.lit(None).cast("string"))
+        .when(F.col("__parsed").isNull() & (F.col("__large").isNull() | F.col("__large.bad").isNotNull()), F.lit(P.NOT_JSON))
         .when(F.col("records").isNull(), F.lit(P.NO_VALUE_ARRAY))
         .alias("bad_reason"),
     )

@@ -502,237 +502,6 @@ def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-LIST_TENANTS_SQL = """
-SELECT InstallationId AS installation_id, count(*)::BIGINT AS entries, bool_or(coalesce(IsActive, false)) AS is_active
-FROM api_tenants WHERE InstallationId IS NOT NULL GROUP BY InstallationId
-"""
-
-_GOOD_SQL = """
-(status = 200 AND CASE WHEN json_valid(body)
-                       THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.value') = 'ARRAY', false)
-                       ELSE false END)
-"""
-
-QUARANTINED_PAGES_SQL = f"""
-SELECT page_id, run_at, entity, installation_id, skip,
-       CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json' ELSE 'no_value_array' END AS reason
-FROM api_pages WHERE status = 200 AND NOT coalesce({_GOOD_SQL}, false)
-"""
-
-REST_RETRY_SCAN_SQL = f"""
-WITH a AS (SELECT *, coalesce({_GOOD_SQL}, false) AS good,
-                  CASE WHEN coalesce({_GOOD_SQL}, false) THEN json_array_length(body, '$.value') END AS n
-           FROM api_pages)
-SELECT run_at, mode, entity, installation_id, skip, count(*)::INT AS attempts, bool_or(good) AS ok,
-       coalesce(arg_max(n, attempt) FILTER (WHERE good), 0)::BIGINT AS records,
-       arg_max(status, attempt) AS last_status
-FROM a GROUP BY run_at, mode, entity, installation_id, skip
-"""
-
-PAGE_FAILURE_REPORT_SQL = f"""
-WITH a AS (SELECT *, coalesce({_GOOD_SQL}, false) AS good FROM api_pages),
-r AS (SELECT installation_id, count(*) FILTER (WHERE NOT good) AS failed, bool_or(good) AS ok,
-             count(*) FILTER (WHERE status = 200 AND NOT good) AS bad
-      FROM a GROUP BY run_at, mode, entity, installation_id, skip)
-SELECT installation_id, sum(failed)::BIGINT AS failed_attempts,
-       count(*) FILTER (WHERE failed > 0 AND ok)::BIGINT AS recovered_pages,
-       count(*) FILTER (WHERE NOT ok)::BIGINT AS lost_pages, sum(bad)::BIGINT AS bad_bodies
-FROM r GROUP BY installation_id
-"""
-
-SYNC_RUN_REPORT_SQL = f"""
-WITH a AS (SELECT *, coalesce({_GOOD_SQL}, false) AS good,
-                  CASE WHEN coalesce({_GOOD_SQL}, false) THEN json_array_length(body, '$.value') END AS n
-           FROM api_pages),
-r AS (SELECT run_at, mode, bool_or(good) AS ok, coalesce(arg_max(n, attempt) FILTER (WHERE good), 0) AS n
-      FROM a GROUP BY run_at, mode, entity, installation_id, skip),
-rr AS (SELECT run_at, mode, count(*) FILTER (WHERE NOT ok)::BIGINT AS lost_pages, sum(n)::BIGINT AS records
-       FROM r GROUP BY run_at, mode),
-p AS (SELECT run_at, mode, count(*)::BIGINT AS requests, coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS body_bytes,
-             (epoch_us(max(fetched_at)) - epoch_us(run_at)) / 1e6 AS duration_seconds
-      FROM api_pages GROUP BY run_at, mode)
-SELECT p.run_at, p.mode, requests, lost_pages, records, body_bytes, duration_seconds
-FROM p JOIN rr USING (run_at, mode)
-"""
-
-PAGE_COMPLETENESS_SQL = f"""
-WITH a AS (SELECT *, coalesce({_GOOD_SQL}, false) AS good,
-                  CASE WHEN coalesce({_GOOD_SQL}, false) THEN json_array_length(body, '$.value') END AS n
-           FROM api_pages),
-r AS (SELECT run_at, mode, entity, installation_id, skip, max(top) AS top, bool_or(good) AS ok,
-             coalesce(arg_max(n, attempt) FILTER (WHERE good), 0) AS n
-      FROM a GROUP BY run_at, mode, entity, installation_id, skip)
-SELECT run_at, mode, entity, installation_id, count(*)::BIGINT AS pages,
-       count(*) FILTER (WHERE ok)::BIGINT AS good_pages, sum(n)::BIGINT AS records,
-       count(*) FILTER (WHERE ok) = count(*)
-         AND coalesce(arg_max(n, skip) FILTER (WHERE ok) < arg_max(top, skip) FILTER (WHERE ok), false) AS complete
-FROM r GROUP BY run_at, mode, entity, installation_id
-"""
-
-_RECORDS_SQL = f"""
-(SELECT p.page_id, p.run_at, p.mode, p.entity, p.installation_id, p.skip,
-        unnest(p.l) AS rec, generate_subscripts(p.l, 1) - 1 AS position
- FROM (SELECT *, json_extract(body, '$.value')::JSON[] AS l FROM api_pages WHERE coalesce({_GOOD_SQL}, false)) p)
-"""
-
-UNWRAPPED_RECORDS_SQL = f"""
-SELECT page_id, position::INT AS position, rec->>'Id' AS id FROM {_RECORDS_SQL} r
-"""
-
-SOFT_DELETE_FILTER_SQL = f"""
-SELECT page_id, entity, installation_id, rec->>'Id' AS id FROM {_RECORDS_SQL} r
-WHERE rec->>'APIRemovedDate' IS NULL
-"""
-
-REST_FULL_SCAN_SQL = f"""
-SELECT page_id, installation_id, rec->>'Id' AS id,
-       CAST(rec->>'APICreateDate' AS TIMESTAMP) AS api_create_date,
-       CAST(rec->>'APILastChangeDate' AS TIMESTAMP) AS api_last_change_date
-FROM {_RECORDS_SQL} r
-WHERE entity = 'Invoices' AND mode = 'all' AND rec->>'APIRemovedDate' IS NULL
-"""
-
-REST_INCREMENTAL_SCAN_SQL = f"""
-SELECT entity, installation_id, rec->>'Id' AS id,
-       CAST(rec->>'APICreateDate' AS TIMESTAMP) AS api_create_date,
-       CAST(rec->>'APILastChangeDate' AS TIMESTAMP) AS api_last_change_date
-FROM {_RECORDS_SQL} r
-WHERE mode = 'latest' AND run_at = TIMESTAMP '2024-01-31 00:00:00' AND rec->>'APIRemovedDate' IS NULL
-"""
-
-LOOKBACK_FILTER_API_SQL = f"""
-SELECT installation_id, rec->>'Id' AS id,
-       CAST(rec->>'APICreateDate' AS TIMESTAMP) AS api_create_date,
-       CAST(rec->>'APILastChangeDate' AS TIMESTAMP) AS api_last_change_date
-FROM {_RECORDS_SQL} r
-WHERE entity = 'Invoices' AND mode = 'all' AND run_at = TIMESTAMP '2024-01-20 03:00:00'
-  AND (CAST(rec->>'APILastChangeDate' AS TIMESTAMP) >= TIMESTAMP '2024-01-18 03:00:00'
-       OR CAST(rec->>'APICreateDate' AS TIMESTAMP) >= TIMESTAMP '2024-01-18 03:00:00')
-"""
-
-REMOVED_RECORDS_SQL = f"""
-SELECT entity, installation_id, rec->>'Id' AS id, max(CAST(rec->>'APIRemovedDate' AS TIMESTAMP)) AS removed_at,
-       min(run_at) AS first_seen_run, max(run_at) AS last_seen_run
-FROM {_RECORDS_SQL} r WHERE rec->>'APIRemovedDate' IS NOT NULL
-GROUP BY entity, installation_id, rec->>'Id'
-"""
-
-ORDERED_PAGE_SQL = f"""
-SELECT position, id, api_create_date FROM (
-  SELECT (row_number() OVER (ORDER BY api_create_date NULLS LAST, id) - 1)::BIGINT AS position, id, api_create_date
-  FROM (SELECT rec->>'Id' AS id, min(CAST(rec->>'APICreateDate' AS TIMESTAMP)) AS api_create_date
-        FROM {_RECORDS_SQL} r
-        WHERE entity = 'Invoices' AND mode = 'all' AND installation_id = '{LARGE_TENANT}'
-          AND rec->>'APIRemovedDate' IS NULL
-        GROUP BY rec->>'Id') d) x
-WHERE position BETWEEN 1000 AND 1999
-"""
-
-TENANT_FANOUT_SCAN_SQL = f"""
-WITH t AS (SELECT DISTINCT InstallationId AS installation_id FROM api_tenants WHERE InstallationId IS NOT NULL),
-pairs AS (SELECT installation_id, unnest(['Invoices', 'Patients', 'Codes']) AS entity FROM t),
-run AS (SELECT * FROM api_pages WHERE mode = 'latest' AND run_at = TIMESTAMP '2024-01-31 00:00:00'),
-req AS (SELECT installation_id, entity, skip, bool_or(coalesce({_GOOD_SQL}, false)) AS ok FROM run
-        GROUP BY installation_id, entity, skip),
-rec AS (SELECT installation_id, entity, count(*) AS records FROM {_RECORDS_SQL} r
-        WHERE mode = 'latest' AND run_at = TIMESTAMP '2024-01-31 00:00:00' AND rec->>'APIRemovedDate' IS NULL
-        GROUP BY installation_id, entity)
-SELECT p.installation_id, p.entity, coalesce(rec.records, 0)::BIGINT AS records,
-       (SELECT count(*) FROM req WHERE req.installation_id = p.installation_id AND req.entity = p.entity)::BIGINT AS pages,
-       (SELECT count(*) FROM req WHERE req.installation_id = p.installation_id AND req.entity = p.entity
-                                   AND NOT req.ok)::BIGINT AS lost_pages
-FROM pairs p LEFT JOIN rec USING (installation_id, entity)
-"""
-
-TENANT_FRESHNESS_SQL = f"""
-WITH t AS (SELECT DISTINCT InstallationId AS installation_id FROM api_tenants WHERE InstallationId IS NOT NULL),
-pairs AS (SELECT installation_id, unnest(['Invoices', 'Patients', 'Codes']) AS entity FROM t),
-req AS (SELECT installation_id, entity, run_at, mode, skip, bool_or(coalesce({_GOOD_SQL}, false)) AS ok
-        FROM api_pages GROUP BY ALL),
-runs AS (SELECT installation_id, entity, run_at, bool_and(ok) AS clean FROM req GROUP BY installation_id, entity, run_at, mode),
-clean AS (SELECT installation_id, entity, max(run_at) FILTER (WHERE clean) AS last_clean_run FROM runs GROUP BY ALL),
-newest AS (SELECT installation_id, entity,
-                  greatest(max(CAST(rec->>'APILastChangeDate' AS TIMESTAMP)), max(CAST(rec->>'APICreateDate' AS TIMESTAMP)))
-                    AS newest_record
-           FROM {_RECORDS_SQL} r GROUP BY ALL),
-cnt AS (SELECT installation_id, entity, count(*) AS requests FROM api_pages GROUP BY ALL)
-SELECT p.installation_id, p.entity, clean.last_clean_run, newest.newest_record,
-       coalesce(cnt.requests, 0)::BIGINT AS requests
-FROM pairs p LEFT JOIN clean USING (installation_id, entity) LEFT JOIN newest USING (installation_id, entity)
-LEFT JOIN cnt USING (installation_id, entity)
-"""
-
-
-def drop_metadata_columns(spark: SparkSession, folder: str, entity: str = "Codes") -> DataFrame:
-    """Every field of an entity's records except the transport field ``odata.etag``.
-
-    Records are staged as JSON lines and read back with one inferred schema,
-    so every field of every page becomes a column; documented fields come
-    first in the API's order.  Dates stay text.
-    """
-    pages = _pages(spark, folder).filter(F.col("entity") == entity)
-    staging = Staging(spark, new_run_folder(spark, "drop_metadata_columns") + "/staging", fmt="text")
-    stage_records(staging, page_records(pages, page_columns=("page_id", "installation_id")))
-    records = order_and_type(read_staged_records(spark, staging), LAYOUTS.get(entity))
-    return drop_metadata(records.drop(PAGE_TENANT), [ETAG_FIELD])
-
-
-def _json_kind_rows(batches):
-    """Flattened (field, kind) pairs of each record; objects recurse, nulls are skipped."""
-    import json
-
-    import pandas as pd
-
-    def walk(prefix, obj, out):
-        for key, value in obj.items():
-            name = f"{prefix}.{key}" if prefix else key
-            if value is None:
-                continue
-            if isinstance(value, dict):
-                walk(name, value, out)
-            elif isinstance(value, bool):
-                out.append((name, "boolean"))
-            elif isinstance(value, (int, float)):
-                out.append((name, "number"))
-            elif isinstance(value, str):
-                out.append((name, "string"))
-            elif isinstance(value, list):
-                out.append((name, "array"))
-
-    for pdf in batches:
-        entities, fields, kinds, runs = [], [], [], []
-        for entity, run_at, text in zip(pdf["entity"], pdf["run_at"], pdf["rec"]):
-            record = json.loads(text)
-            if not isinstance(record, dict):
-                continue
-            pairs: list = []
-            walk("", record, pairs)
-            for field, kind in pairs:
-                entities.append(entity)
-                fields.append(field)
-                kinds.append(kind)
-                runs.append(run_at)
-        yield pd.DataFrame({"entity": entities, "field": fields, "kind": kinds, "run_at": runs})
-
-
-def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Per entity, the flattened fields records carry, their JSON kinds, counts and first run.
-
-    Records are walked in Arrow batches on the executors (a small per-record
-    helper); counting and merging happen in Spark, with a partial aggregate
-    before the shuffle.
-    """
-    recs = page_records(_pages(spark, folder)).select("entity", "run_at", F.to_json("record").alias("rec"))
-    kinds = recs.mapInPandas(_json_kind_rows, "entity string, field string, kind string, run_at timestamp_ntz")
-    per_kind = kinds.groupBy("entity", "field", "kind").agg(
-        F.count(F.lit(1)).alias("n"), F.min("run_at").alias("first")
-    )
-    return per_kind.groupBy("entity", "field").agg(
-        F.array_sort(F.collect_list("kind")).alias("kinds"),
-        F.sum("n").cast("bigint").alias("records"),
-        F.min("first").alias("first_seen"),
-    )
-
 DROP_METADATA_COLUMNS_SQL = f"""
 SELECT rec->>'InstallationId' AS InstallationId, rec->>'Id' AS Id, rec->>'APICreateDate' AS APICreateDate,
        rec->>'APILastChangeDate' AS APILastChangeDate, rec->>'APIRemovedDate' AS APIRemovedDate,

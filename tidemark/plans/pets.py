@@ -17,7 +17,7 @@ from tidemark.functions.text import stringify_timestamps
 from tidemark.functions.time import hours_between, minus_days, seconds_between
 from tidemark.operators.latest import drop_superseded_literal, keep_latest, rank_versions
 from tidemark.operators.merge import append_versions, delete_matching, replace_matching
-from tidemark.operators.normalize import col, row_fingerprint, upper_names
+from tidemark.operators.normalize import col, row_fingerprint, union_batches, upper_names
 from tidemark.operators.schema import align, evolve
 from tidemark.plans import schedule
 from tidemark.sources.landed import read_landed
@@ -169,6 +169,17 @@ def uppercase_columns(spark: SparkSession, folder: str) -> DataFrame:
     return upper_names(read_landed(spark, folder, "pg_pets"))
 
 
+def pooled_pets(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed extracts and the warehouse copy in one table, matched by column name.
+
+    Every row of both stays.  Columns that one side lacks are null on its
+    rows; birth dates are text, as the warehouse copy has them.
+    """
+    landed = upper_names(read_landed(spark, folder, "pet_batches"))
+    landed = landed.withColumn("BIRTH_DATE", F.date_format("BIRTH_DATE", "yyyy-MM-dd"))
+    return union_batches([landed, read_landed(spark, folder, "wh_pets")])
+
+
 def timestamps_to_strings(spark: SparkSession, folder: str) -> DataFrame:
     """The source's timestamps as fixed-format text, nulls kept null."""
     source = read_landed(spark, folder, "pg_pets").select("id", "inserted_at", "updated_at")
@@ -354,6 +365,16 @@ SELECT id AS ID, inserted_at AS INSERTED_AT, updated_at AS UPDATED_AT, user_id A
 FROM pg_pets
 """
 
+POOLED_PETS_SQL = """
+SELECT run_at AS RUN_AT, id AS ID, inserted_at AS INSERTED_AT, updated_at AS UPDATED_AT, user_id AS USER_ID,
+       clinic_id AS CLINIC_ID, name AS NAME, species AS SPECIES, breed AS BREED,
+       strftime(birth_date, '%Y-%m-%d') AS BIRTH_DATE, weight_kg AS WEIGHT_KG, status AS STATUS,
+       microchip AS MICROCHIP, tags AS TAGS, notes AS NOTES, is_insured AS IS_INSURED
+FROM pet_batches
+UNION ALL BY NAME
+SELECT * FROM wh_pets
+"""
+
 TIMESTAMPS_TO_STRINGS_SQL = """
 SELECT id, strftime(inserted_at, '%Y-%m-%d %H:%M:%S.%f') AS inserted_at,
        strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f') AS updated_at

@@ -156,6 +156,15 @@ def date_ranges(boundaries: list[str]) -> list[tuple[str | None, str | None]]:
     return list(zip(edges[:-1], edges[1:]))
 
 
+def login_headers(options: dict) -> dict[str, str]:
+    """Headers of every request: JSON is wanted, and the login if the named environment variables hold one."""
+    headers = {"Accept": "application/json"}
+    user, password = os.environ.get(options.get("user_env", "")), os.environ.get(options.get("password_env", ""))
+    if user is not None and password is not None:
+        headers["Authorization"] = "Basic " + base64.b64encode(f"{user}:{password}".encode()).decode()
+    return headers
+
+
 class RestPagesReader(DataSourceReader):
     def __init__(self, options: dict, tenants: list[str]):
         self.options = options
@@ -189,14 +198,11 @@ class RestPagesReader(DataSourceReader):
         run_at = dt.datetime.fromisoformat(o["run_at"]) if o.get("run_at") else None
         headers = {
             "Installation": partition.tenant,
-            "Accept": "application/json",
             "Content-Type": "application/x-www-form-urlencoded",
+            **login_headers(o),
         }
-        user, password = os.environ.get(o.get("user_env", "")), os.environ.get(o.get("password_env", ""))
-        if user is not None and password is not None:
-            token = base64.b64encode(f"{user}:{password}".encode()).decode()
-            headers["Authorization"] = f"Basic {token}"
-        skip = 0
+        most_lost = int(o.get("max_lost_pages", "3"))
+        skip = lost = 0
         while True:
             url = page_url(
                 o["url"], entity, mode, since, skip, top, partition.created_from, partition.created_until
@@ -214,16 +220,24 @@ class RestPagesReader(DataSourceReader):
                 if status == 200 and length is not None:
                     yield (partition.tenant, entity, mode, run_at, skip, top, attempt, status, fetched, body, None)
                     break
-                last_error = last_error if status is None else f"status {status}"
+                if status is not None:
+                    last_error = f"status {status}" if status != 200 else "response without a record array"
+                yield (partition.tenant, entity, mode, run_at, skip, top, attempt, status, fetched, body, last_error)
                 if attempt < tries:
                     sleep(wait)
                     wait *= backoff
             else:
                 message = f"{entity} page at {skip} for tenant {partition.tenant} failed {tries} times: {last_error}"
-                if on_error == "skip":
-                    yield (partition.tenant, entity, mode, run_at, skip, top, attempt, None, None, None, message)
+                if on_error != "skip":
+                    raise RuntimeError(message)
+                # Later pages may still answer; a tenant is given up when its
+                # first page is lost, or several in a row.
+                lost += 1
+                if skip == 0 or lost >= most_lost:
                     return
-                raise RuntimeError(message)
+                skip += top
+                continue
+            lost = 0
             if length < top:
                 return
             skip += top
@@ -231,7 +245,7 @@ class RestPagesReader(DataSourceReader):
 
 class RestPagesSource(DataSource):
     """Options: url, entity, mode (all|latest), since, run_at, tenants (comma list)
-    or tenants_url, page_size, tries, delay, backoff, timeout, on_error,
+    or tenants_url, page_size, tries, delay, backoff, timeout, on_error (fail|skip), max_lost_pages,
     user_env, password_env, split_tenants (comma list, '*' for all) with
     created_boundaries (comma list of ISO dates), transport, sleep."""
 
@@ -252,7 +266,7 @@ def list_tenants(options: dict) -> list[str]:
         listed = [t for t in options["tenants"].split(",") if t]
     else:
         transport = resolve_transport(options.get("transport"))
-        status, body = transport(options["tenants_url"], {"Accept": "application/json"}, 60.0)
+        status, body = transport(options["tenants_url"], login_headers(options), 60.0)
         if status != 200:
             raise RuntimeError(f"tenant list failed with status {status}")
         listed = [entry["InstallationId"] for entry in json.loads(body) if entry.get("InstallationId")]
