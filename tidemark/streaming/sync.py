@@ -1,6 +1,6 @@
 """Landed extracts as a stream of overlapping micro-batches into a target.
 
-The target itself is the state: every micro-batch is merged with an
+The tables themselves are the state: every micro-batch is merged with an
 idempotent step, so a replayed batch (after a restart, or an overlapping
 extract) changes nothing, and the result does not depend on how landed
 extracts are grouped into micro-batches.  Progress lives in the checkpoint;
@@ -12,10 +12,14 @@ only if it is the newest version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import append_versions
+from tidemark.operators.merge import append_versions, replace_matching
 from tidemark.operators.normalize import col, dedupe, upper_names
 from tidemark.operators.records import (
     normalize_records,
@@ -26,6 +30,7 @@ from tidemark.operators.records import (
 )
 from tidemark.operators.schema import align
 from tidemark.plans.pipelines import ONE_ROW_PER_KEY, SyncContext, merge_current_state
+from tidemark.sinks.targets import TargetTable
 from tidemark.spec import TableSpec
 
 RUN = "__run_at"
@@ -80,47 +85,99 @@ def sync_stream(
     return query
 
 
-def earliest_run_rows(batch: DataFrame, keys) -> DataFrame:
-    """Rows of the earliest run that brought each key (nulls equal); others dropped."""
-    w = Window.partitionBy(*[col(k) for k in keys])
-    return batch.withColumn("__first", F.min(RUN).over(w)).filter(F.col(RUN) == F.col("__first")).drop("__first")
+def earliest_run_rows(rows: DataFrame, keys) -> DataFrame:
+    """Rows of the earliest run that brought each key (nulls equal); others dropped.
+
+    The earliest runs are aggregated before they are joined back, so a key
+    that recurs in very many rows never gathers in one task.
+    """
+    first = rows.groupBy(*[col(k).alias(f"__{k}") for k in keys]).agg(F.min(RUN).alias("__first"))
+    same = [col(k).eqNullSafe(col(f"__{k}")) for k in keys]
+    return rows.join(first, reduce(and_, same, F.col(RUN).eqNullSafe(F.col("__first"))), "left_semi")
+
+
+def arrivals_table(ctx: SyncContext, spec: TableSpec) -> TargetTable:
+    """The append-only table of streamed versions, each with the run that brought it."""
+    return ctx.target(f"{spec.target_name(ctx.env)}_ARRIVALS")
+
+
+def unheld(arrivals: DataFrame, batch: DataFrame, keys) -> DataFrame:
+    """Batch rows whose key no earlier run has brought yet."""
+    held = arrivals.select(*[col(k).alias(f"__{k}") for k in keys], F.col(RUN).alias("__held"))
+    same = reduce(and_, [col(k).eqNullSafe(col(f"__{k}")) for k in keys])
+    return batch.join(held, same & (F.col("__held") < F.col(RUN)), "left_anti")
+
+
+def quarantine_once(ctx: SyncContext, spec: TableSpec, bad: DataFrame) -> None:
+    """Append bad pages to the entity's quarantine, leaving out those that it holds."""
+    path = ctx.quarantine_path(spec.name)
+    try:
+        known = ctx.spark.read.schema(bad.schema).parquet(path).select("page_id")
+        bad = bad.join(known, "page_id", "left_anti").select(bad.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    bad.write.mode("append").parquet(path)
 
 
 def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id: int) -> None:
-    """Apply one micro-batch of page responses to a version-history target.
+    """Take one micro-batch of page responses into the arrivals of a version history.
 
-    Bad pages go to the quarantine; each new (tenant, ID, change date) is
-    appended once, from the earliest run that brought it.
+    Bad pages go to the quarantine once each.  Versions that an earlier run
+    has brought are left out; :func:`publish_history` settles the rest.
     """
     staging = ctx.staging(f"{spec.name}-{epoch_id}", fmt="text")
     try:
         staging_rows = stage_pages(staging, pages, with_run=True)
         bad = staged_bad_pages(ctx.spark, staging, staging_rows)
         if bad is not None:
-            bad.write.mode("append").parquet(ctx.quarantine_path(spec.name))
+            quarantine_once(ctx, spec, bad)
         if staging_rows == 0:
             return
         staged = order_and_type(read_staged_records(ctx.spark, staging, with_run=True), spec.layout)
         normalized = normalize_records(staged, timestamps=spec.timestamps, metadata=spec.metadata_fields)
         normalized = normalized.withColumnRenamed(RUN.upper(), RUN)
         live = normalized.filter(col(spec.tombstone.upper()).isNull()) if spec.tombstone else normalized
-        keys = list(spec.keys) + [spec.version]
-        batch = dedupe(earliest_run_rows(live, keys).drop(RUN))
-        target = ctx.target(spec)
-        if not target.exists():
-            target.create_empty(batch.schema)
-        target.add_columns(batch.schema)
-        new_rows = append_versions(
-            target.read(), align(batch, target.schema), spec.keys, spec.version, batch_rows=staging_rows
-        )
-        target.append(new_rows)
+        arrivals = arrivals_table(ctx, spec)
+        if not arrivals.exists():
+            arrivals.create_empty(live.schema)
+        arrivals.add_columns(live.schema)
+        arrivals.append(dedupe(unheld(arrivals.read(), live, [*spec.keys, spec.version])))
     finally:
         staging.reset()
         staging.remove()
 
 
+def publish_history(ctx: SyncContext, spec: TableSpec) -> None:
+    """Bring the target up to date with all arrivals.
+
+    The target gets each version (tenant, ID, change date) from the earliest
+    run that brought it, with all distinct rows of that run.  This follows
+    from the arrivals alone, so their order, grouping and repeats don't
+    matter.  Versions that the target held before its first stream, or that
+    only other jobs added since, stay as they are.
+    """
+    arrivals = arrivals_table(ctx, spec)
+    if not arrivals.exists():
+        return
+    keys = [*spec.keys, spec.version]
+    streamed = dedupe(earliest_run_rows(arrivals.read(), keys).drop(RUN))
+    target, before = ctx.target(spec), ctx.target(f"{spec.target_name(ctx.env)}_BEFORE_STREAM")
+    if not before.exists():
+        before.create(target.read() if target.exists() else streamed.limit(0))
+    if not target.exists():
+        target.create_empty(streamed.schema)
+    target.add_columns(streamed.schema)
+    settled = append_versions(before.read(), align(streamed, target.schema), spec.keys, spec.version)
+    target.replace(replace_matching(target.read(), settled, keys))
+
+
 def sync_stream_history(ctx: SyncContext, stream: DataFrame, spec: TableSpec, checkpoint: str):
-    """Merge a stream of landed API responses into a version-history target."""
+    """Merge a stream of landed API responses into a version-history target.
+
+    Micro-batches only append; the target is written once, when the stream
+    has taken in everything landed so far.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         merge_history(ctx, spec, batch, epoch_id)
@@ -132,4 +189,5 @@ def sync_stream_history(ctx: SyncContext, stream: DataFrame, spec: TableSpec, ch
         .start()
     )
     query.awaitTermination()
+    publish_history(ctx, spec)
     return query
