@@ -8,7 +8,7 @@ installation_id, skip) and may have several attempts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import pages as P
@@ -104,12 +104,13 @@ def quarantine(pages: DataFrame) -> DataFrame:
     return flagged.filter(F.col("bad_reason").isNotNull())
 
 
-def resolve_requests(pages: DataFrame) -> DataFrame:
+def resolve_requests(pages: DataFrame, *more: Column) -> DataFrame:
     """Resolve each request over its retry attempts.
 
     One row per request: attempts, ok (some attempt good), records (array
-    length of the good attempt with the highest attempt number, else 0) and
-    last_status (status of the highest attempt).  A request never holds more
+    length of the good attempt with the highest attempt number, else 0),
+    last_status (status of the highest attempt) and ``more`` aggregates over
+    the request's attempts, taken in the same pass.  A request never holds more
     than the retry limit of attempts, so the group stays small.
     """
     a = annotate(pages)
@@ -121,6 +122,7 @@ def resolve_requests(pages: DataFrame) -> DataFrame:
             F.max_by(F.when(F.col("good"), F.size("records")), good_attempt), F.lit(0)
         ).cast("bigint").alias("records"),
         F.max_by("status", "attempt").alias("last_status"),
+        *more,
     )
 
 

@@ -92,13 +92,14 @@ def rest_retry_scan(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_requests(_pages(spark, folder))
 
 
-def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tenant listing of a run: pages requested, pages good, records, complete."""
-    requests = resolve_requests(_pages(spark, folder))
-    tops = _pages(spark, folder).groupBy(*LISTING_KEYS, "skip").agg(F.max("top").alias("top"))
-    r = requests.join(tops, [*LISTING_KEYS, "skip"])
+def listing_completeness(pages: DataFrame) -> DataFrame:
+    """Per tenant listing of a run: pages requested, pages good, records, and whether it is complete.
+
+    A complete listing has every page and ends with one that is not full.
+    """
+    requests = resolve_requests(pages, F.max("top").alias("top"))
     last_good = F.max_by(F.struct(F.col("records"), F.col("top")), F.when(F.col("ok"), F.col("skip")))
-    agg = r.groupBy(*LISTING_KEYS).agg(
+    agg = requests.groupBy(*LISTING_KEYS).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("ok")).alias("good_pages"),
         F.sum("records").cast("bigint").alias("records"),
@@ -110,6 +111,11 @@ def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select(*LISTING_KEYS, "pages", "good_pages", "records", complete.alias("complete"))
 
 
+def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant listing of a run: pages requested, pages good, records, complete."""
+    return listing_completeness(_pages(spark, folder))
+
+
 def page_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: failed attempts, pages recovered on retry, pages lost, bad 200 bodies."""
     a = annotate(_pages(spark, folder))
@@ -128,21 +134,17 @@ def page_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per API run: requests, pages lost, records and bytes received, duration."""
-    pages = _pages(spark, folder)
-    requests = resolve_requests(pages)
-    per_req = requests.groupBy("run_at", "mode").agg(
+    requests = resolve_requests(
+        _pages(spark, folder),
+        F.sum(F.octet_length("body")).alias("body_bytes"),
+        F.max("fetched_at").alias("last_fetch"),
+    )
+    return requests.groupBy("run_at", "mode").agg(
+        F.sum("attempts").cast("bigint").alias("requests"),
         F.count_if(~F.col("ok")).alias("lost_pages"),
         F.sum("records").cast("bigint").alias("records"),
-    )
-    per_row = pages.groupBy("run_at", "mode").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes"),
-        F.max("fetched_at").alias("__last_fetch"),
-    )
-    joined = per_row.join(per_req, ["run_at", "mode"])
-    return joined.select(
-        "run_at", "mode", "requests", "lost_pages", "records", "body_bytes",
-        seconds_between(F.col("run_at"), F.col("__last_fetch")).alias("duration_seconds"),
+        F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("bigint").alias("body_bytes"),
+        seconds_between(F.col("run_at"), F.max("last_fetch")).alias("duration_seconds"),
     )
 
 
