@@ -104,6 +104,18 @@ def quarantine(pages: DataFrame) -> DataFrame:
     return flagged.filter(F.col("bad_reason").isNotNull())
 
 
+def lost_pages(pages: DataFrame) -> DataFrame:
+    """Requests that never got a 200 response: their last attempt, with its error or status as ``reason``.
+
+    Bodies are not read.
+    """
+    error = [F.col("error")] if "error" in pages.columns else []
+    reason = F.coalesce(*error, F.concat(F.lit("status "), F.col("status")), F.lit("no response"))
+    last = F.max_by(F.struct("page_id", reason.alias("reason")), "attempt").alias("last")
+    requests = pages.groupBy(*REQUEST_KEYS).agg(F.max(F.col("status").eqNullSafe(200)).alias("answered"), last)
+    return requests.where("not answered").select("last.page_id", *REQUEST_KEYS, "last.reason")
+
+
 def resolve_requests(pages: DataFrame, *more: Column) -> DataFrame:
     """Resolve each request over its retry attempts.
 
