@@ -19,6 +19,9 @@ from tidemark.sources.landed import read_landed
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Overlap of word shingles from which one of two documents is dropped.
+NEAR_COPY_PERCENT = 80
+
 
 def kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``; rows without an id stay."""
@@ -45,7 +48,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return kept(docs, near_dedup.near_duplicates(docs).where("doc_id = component_id"))
+    return kept(docs, near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where("doc_id = component_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import bpe, exact_dedup, language_model, licenses, near_dedup, neighbours, packing, quality, token_files, toxicity
 from tidemark.llm.tables import tokenizer_json
 
@@ -128,6 +129,14 @@ def test_large_bucket_is_joined_by_stars(spark):
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    """Made-up texts: four changed words of 200 leave 176 of 216 shingles in common (81 percent), five leave 171 of 221 (77 percent)."""
+    changed = lambda base, n: " ".join(f"own{k}" if k % 30 == 20 and k < 30 * n else w for k, w in enumerate(base))
+    first, second = words(200, 4), words(200, 5)
+    docs = spark.createDataFrame(list(enumerate([" ".join(first), changed(first, 4), " ".join(second), changed(second, 5)])), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_license_scan():
     n, notices, tags = licenses.scan("The MIT license, or\nSPDX-License-Identifier: (MIT OR GPL-2.0-only WITH x-exception) AND Apache-2.0 */\nGeneral Public  License")
     assert [(x["label"], x["word"]) for x in notices] == [("mit", 1), ("gpl", n - 3)]

@@ -27,7 +27,7 @@ from tidemark.llm.components import merge_components
 from tidemark.llm.tables import documents, slices, staged
 from tidemark.llm.words import HASHED_BYTES, mix, shingle_sets, values
 
-# A pair at the threshold shares no band with a probability of (1 - 0.85**6)**32 = 3e-7.
+# A pair at 85 percent shares no band with a probability of (1 - 0.85**6)**32 = 3e-7, one at 80 percent with 6e-5.
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
 SIMILAR_PERCENT = 85
