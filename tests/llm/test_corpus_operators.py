@@ -129,6 +129,17 @@ def test_large_bucket_is_joined_by_stars(spark):
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_pairs_within_a_family_below_the_threshold(spark):
+    """Made-up family: 600 texts of one template, 83 percent alike; the first fifty pairs share three more words, which makes 85.4 percent."""
+    base = words(200, 6)
+    own = [[f"own{k}x{i}" for i in range(20)] for k in range(600)]
+    for k in range(0, 100, 2):
+        own[k + 1][:3] = own[k][:3]
+    docs = spark.createDataFrame([(k, " ".join(base + mine)) for k, mine in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {k: k - k % 2 if k < 100 else k for k in range(600)}
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     """Made-up texts: four changed words of 200 leave 176 of 216 shingles in common (81 percent), five leave 171 of 221 (77 percent)."""
     changed = lambda base, n: " ".join(f"own{k}" if k % 30 == 20 and k < 30 * n else w for k, w in enumerate(base))

@@ -10,7 +10,9 @@ Small buckets propose all their pairs, larger ones stars around the few
 members that meet the most others, so candidates stay in proportion to the
 classes.  Candidates are confirmed on full shingle sets.  As long as that
 joins any groups, larger buckets whose members are still apart get further
-stars around their next members.
+stars around their next members.  Whoever is left apart then, such as texts
+from one template just below the threshold, is searched exactly: two sets
+that overlap enough share one of their least common shingles.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SIMILAR_PERCENT = 85
 SMALL_BUCKET = 6
 # Stars that a larger bucket proposes at a time.
 HUBS = 4
+# Top bits of a shingle by which it is counted when the least common ones are sought.
+CELL_BITS = 20
 
 _BIN_STARTS = np.array([-(-(i << 64) // BINS) for i in range(BINS)], "u8")
 _ROW_WEIGHTS = values(ROWS, 3) | np.uint64(1)
@@ -101,6 +105,48 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def rare_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """The least common shingles of each member, with their ``place`` from the rarest on.
+
+    ``members`` has ``id``, ``component`` and ``shingles``.  A shingle is the
+    more common the more components have one in its cell; ties go by value,
+    so all members are sorted alike.  Of a set of n, those shingles are left
+    out without which no overlap of ``percent`` is possible elsewhere.
+    """
+    cells = members.select("component", F.explode(F.transform("shingles", lambda x: F.shiftrightunsigned(x, 64 - CELL_BITS))).alias("cell")).distinct()
+    counted = cells.groupBy("cell").count().toPandas()
+    spread = np.zeros(1 << CELL_BITS, "u4")
+    spread[counted["cell"].to_numpy("i8")] = counted["count"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, component, shingles in zip(batch.column("id").to_pylist(), batch.column("component").to_pylist(), batch.column("shingles"), strict=True):
+                own = shingles.values.to_numpy().view("u8")
+                n = len(own)
+                rare = own[np.lexsort([own, spread[own >> np.uint64(64 - CELL_BITS)]])][: n + 1 + -percent * n // 100]
+                same = [pa.array(np.full(len(rare), x, "i8")) for x in (i, component, n)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(rare))), pa.array(rare.view("i8"))], ["id", "component", "size", "place", "shingle"])
+
+    return members.select("id", "component", "shingles").mapInArrow(run, "id long, component long, size long, place long, shingle long")
+
+
+def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of members in different components that can overlap in ``percent`` of their union.
+
+    The first shingle that two such sets share, from the rarest on, is among
+    the rare ones of both, and enough shingles follow it in both.
+    """
+    rare = staged(rare_shingles(members, percent), "rare-shingles")
+    # In the smaller set of a pair the first shared shingle lies further ahead.
+    ahead = (100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")
+    mixed = rare.groupBy("shingle").agg((F.max(ahead) & (F.min("component") < F.max("component"))).alias("mixed")).where("mixed").select("shingle")
+    rare = staged(rare.join(staged(mixed, "mixed-shingles"), "shingle"), "shared-shingles")
+    a, b = rare.where(ahead).alias("a"), rare.alias("b")
+    follow = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place"))
+    fits = ((100 + percent) * follow >= percent * F.expr("a.size + b.size")) & F.expr("a.component <> b.component and (a.size, a.id) < (b.size, b.id)")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -144,6 +190,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         # Hubs have now met all others of their bucket; buckets in one piece are done.
         large = staged(large.join(hubs, "bucket").where(~F.array_contains(F.col("hubs.id"), F.col("id"))).select("bucket", "id", "met"), "large-buckets")
         pairs = pairs.limit(0)
+    left = staged(placed.join(apart, "bucket").select("id", "component").distinct(), "left-apart")
+    if not left.isEmpty():
+        labels = merge_components(labels, staged(confirmed(pairs_apart(sets.join(left, "id"), percent), sets, percent), "links"))
 
     groups = classes.select("set_digest", "id").join(labels, classes.id == labels.node, "left").select("set_digest", F.coalesce("component", "id").alias("component"))
     return marks.join(groups, "set_digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
