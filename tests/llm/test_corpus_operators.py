@@ -197,6 +197,25 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(few, F.col("vec_id") == 0).count() == 3
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.7], ids=["one long vector", "spread lengths"])
+def test_nearest_vectors_of_unequal_length(spark, spread):
+    """Made-up vectors: one is ten times as long as the others, which have one length or widely spread ones."""
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(8000, 64))
+    x *= np.exp(spread * draw.normal(size=(8000, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[3] *= 10 * np.linalg.norm(x, axis=1).max() / np.linalg.norm(x[3])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in neighbours.nearest(table, F.col("vec_id") % 100 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 8000, 100):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-score)[:20].tolist()))
+    assert hits >= 0.9 * 80 * 20
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -1,17 +1,22 @@
 """Nearest neighbours by inner product, found with cross-polytope hashing.
 
-Vectors are scaled to unit length in one more dimension, which turns largest
-inner products into smallest angles.  A hash rotates a vector at random
+Vectors are split into bands of similar length.  Those of a band are scaled
+to unit length in one more dimension, which turns largest inner products into
+smallest angles; by bands, a few long vectors do not press the others towards
+that dimension.  A hash rotates a vector at random
 (sign flips and fast Hadamard transforms, three times) and names the signed
 axis that it then lies closest to.  Several tables with own rotations put
 every vector into one bucket each; a query looks into the buckets of its
-closest few axes in every table, and all vectors found are ranked by their
-exact inner product.
+closest few axes in every table of every band, and all vectors found are
+ranked by their exact inner product.  Bands of few vectors are compared whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,6 +31,10 @@ NEIGHBOURS = 20
 TABLES = 12
 # Buckets that a query looks into in each table, of two per dimension.
 PROBES = 12
+# How many times as long as its shortest vector a band's longest may be.
+BAND_RATIO = 1.25
+# Bands of fewer vectors are not hashed.
+SMALL_BAND = 1024
 # Vectors and queries of a bucket that are compared in one go; larger buckets are split.
 VECTORS_AT_ONCE, QUERIES_AT_ONCE = 8192, 1024
 
@@ -55,36 +64,59 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(embedding.isNotNull() & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def hashed(vectors: DataFrame, longest: float, even: bool, probes: int) -> DataFrame:
-    """Add ``buckets``: the closest ``probes`` signed axes of each vector in every table.
+@dataclass
+class Band:
+    """Vectors of similar length; if they are ``even``, the further dimension would be empty and is left out."""
 
-    ``longest`` is the largest length among the vectors to search, or 0 for
-    queries, whose length does not matter.  If those vectors are ``even`` in
-    length, the further dimension would be empty and is left out.  Vectors of
-    different dimensions never share a bucket.
-    """
+    number: int
+    longest: float
+    even: bool
+
+    def keys(self, size: int, axes: list[np.ndarray]) -> np.ndarray:
+        """Bucket keys from the closest axes in every table; no two bands or dimensions share a key."""
+        return np.hstack([a + (((size * TABLES + t) << 38) + (self.number << 24)) for t, a in enumerate(axes)])
+
+
+def closest_axes(unit: np.ndarray, probes: int) -> list[np.ndarray]:
+    """For every table, the closest ``probes`` signed axes of each row."""
+    return [np.argsort(-closeness(unit, t), axis=1, kind="stable")[:, :probes] for t in range(TABLES)]
+
+
+def vector_keys(x: np.ndarray, band: Band | None) -> np.ndarray:
+    """The buckets that hold each row of ``x``; rows outside the hashed bands lie in one named by their dimension."""
+    size = x.shape[1]
+    if band is None:
+        return np.full((len(x), 1), size)
+    length = np.sqrt((x**2).sum(axis=1, keepdims=True))
+    unit = x / length if band.even else np.hstack([x / band.longest, np.sqrt(np.maximum(0, 1 - (length / band.longest) ** 2))])
+    return band.keys(size, closest_axes(unit, 1))
+
+
+def query_keys(x: np.ndarray, bands: list[Band]) -> np.ndarray:
+    """The buckets that each row of ``x`` looks into, in all bands and among the vectors outside them."""
+    size, keys = x.shape[1], [np.full((len(x), 1), x.shape[1])]
+    unit = x / np.sqrt((x**2).sum(axis=1, keepdims=True))
+    for even in {band.even for band in bands}:
+        axes = closest_axes(unit if even else np.pad(unit, ((0, 0), (0, 1))), PROBES)
+        keys += [band.keys(size, axes) for band in bands if band.even == even]
+    return np.hstack(keys)
+
+
+def hashed(vectors: DataFrame, keys: Callable[[np.ndarray, int | None], np.ndarray]) -> DataFrame:
+    """Add ``buckets``: the ``keys`` of each vector, computed for all of one dimension and ``band`` at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.array(v, "f8") for v in batch.column("embedding").to_pylist()]
-            sizes, keys = np.array([len(r) for r in rows]), [np.zeros(0, "i8")] * len(rows)
-            for size in np.unique(sizes).tolist():
-                which = np.flatnonzero(sizes == size)
-                x = np.stack([rows[i] for i in which])
-                length = np.sqrt((x**2).sum(axis=1, keepdims=True))
-                if even or not longest:
-                    x = x / length
-                    rest = np.zeros_like(length)
-                else:
-                    x = x / longest
-                    rest = np.sqrt(np.maximum(0, 1 - (length / longest) ** 2))
-                x = x if even else np.hstack([x, rest])
-                found = [np.argsort(-closeness(x, t), axis=1, kind="stable")[:, :probes] + ((size * TABLES + t) << 24) for t in range(TABLES)]
-                for i, key in zip(which.tolist(), np.hstack(found), strict=True):
-                    keys[i] = key
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
-
-    return vectors.mapInArrow(run, "vec_id long, embedding array<double>, buckets array<long>")
+            alike, found = defaultdict(list), [np.zeros(0, "i8")] * len(rows)
+            for i, band in enumerate(batch.column("band").to_pylist()):
+                alike[len(rows[i]), band].append(i)
+            for (_, band), which in alike.items():
+                for i, key in zip(which, keys(np.stack([rows[i] for i in which]), band), strict=True):
+                    found[i] = key
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), pa.array(found, pa.list_(pa.int64()))], ["vec_id", "embedding", "buckets"])
+
+    return vectors.select("vec_id", "embedding", "band").mapInArrow(run, "vec_id long, embedding array<double>, buckets array<long>")
 
 
 def best_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
@@ -149,16 +181,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     rows = own.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     rows = staged(rows, "vectors")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    shortest, longest = rows.agg(F.min(length), F.max(length)).first()
+    longest = rows.agg(F.max(length)).first()[0]
     if longest is None:
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0D as score")
-    even = shortest > longest * (1 - 1e-5)
+    rows = rows.withColumn("band", F.floor((F.log(F.lit(longest)) - F.log(length)) / math.log(BAND_RATIO)))
+    large = rows.where("band is not null").groupBy("band").agg(F.count("*").alias("n"), F.min(length).alias("shortest"), F.max(length).alias("longest")).where(F.col("n") >= SMALL_BAND)
+    bands = {r.band: Band(i, r.longest, r.shortest > r.longest * (1 - 1e-5)) for i, r in enumerate(large.orderBy("band").collect())}
 
     # Of equal vectors only those with the smallest ids can be among the nearest, one more than k as a query leaves itself out.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    held = staged(hashed(distinct, longest, even, 1), "hashed-vectors")
-    asked = staged(hashed(rows.where(is_query), 0.0, even, PROBES), "hashed-queries")
+    held = staged(hashed(distinct, lambda x, band: vector_keys(x, bands.get(band))), "hashed-vectors")
+    asked = staged(hashed(rows.where(is_query), lambda x, _: query_keys(x, list(bands.values()))), "hashed-queries")
     found = staged(compare(asked, held, k), "nearest")
 
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
