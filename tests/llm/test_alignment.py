@@ -81,4 +81,4 @@ def test_common_ends():
     draw = random.Random(5)
     for _ in range(300):
         a, b = (sorted(draw.sample(range(1, 60), draw.randint(0, 40))) for _ in range(2))
-        assert list(alignment.common_ends(a, b)) == [(a.index(x), b.index(x)) for x in a if x in b]
+        assert alignment.common_ends(a, b) == [(a.index(x), b.index(x)) for x in a if x in b]

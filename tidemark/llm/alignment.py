@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -25,63 +26,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.library_tokens import byte_letters
+from tidemark.llm.library_tokens import ONE_WORD, byte_letters
 from tidemark.llm.tables import documents, slices, staged, tokenizer_json
 
 FIRST_TOKENIZER, SECOND_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A single new line between words, a word of Latin letters, or anything up to the next space or new line after a word.
 CHUNKS = re.compile(r"\n(?=\S)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[., \n]|$)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # Memory for the chunks that a Python worker remembers, and chunks looked up in one go.
-REMEMBERED_BYTES, CHUNKS_AT_ONCE = 96 << 20, 1 << 15
+REMEMBERED_BYTES, CHUNKS_AT_ONCE = 160 << 20, 1 << 15
 # Id pairs whose counts every task holds; links of rarer pairs are looked up in a join.
 HELD_PAIRS = 1 << 18
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
-def gallop(ends: Sequence[int], wanted: int, start: int) -> int:
-    """The first place from ``start`` on whose value is ``wanted`` or more, by doubling steps and a binary search."""
-    step = 1
-    while start + step <= len(ends) and ends[start + step - 1] < wanted:
-        step *= 2
-    return bisect_left(ends, wanted, start + step // 2, min(start + step, len(ends)))
+def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """Places in both ascending lists that hold the same value.
 
-
-def common_ends(a: Sequence[int], b: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Places in both ascending lists that hold the same value; the shorter list drives the search."""
+    The shorter list drives the search: for each of its values, doubling steps
+    through the longer one find a span, and a binary search the place in it.
+    """
     if len(a) > len(b):
-        yield from ((i, j) for j, i in common_ends(b, a))
-        return
-    at = 0
+        return [(i, j) for j, i in common_ends(b, a)]
+    found, at, size = [], 0, len(b)
     for i, end in enumerate(a):
-        at = gallop(b, end, at)
-        if at == len(b):
-            return
+        step = 1
+        while at + step <= size and b[at + step - 1] < end:
+            step *= 2
+        if step > 1:
+            at = bisect_left(b, end, at + step // 2, min(at + step, size))
+        if at == size:
+            break
         if b[at] == end:
-            yield i, at
+            found.append((i, at))
+    return found
 
 
 class Chunk(NamedTuple):
-    """Token counts, groups as text, and each linked id pair of a chunk as ``a << 32 | b``."""
+    """Token counts, groups as text, and each linked id pair of a chunk as a 64-bit ``a << 32 | b``."""
 
     n_a: int
     n_b: int
-    n_groups: int
     groups: str
-    links: np.ndarray
+    links: bytes
 
 
 def align(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> Chunk:
     """Group and link two token sequences over the same bytes; ``*_ends`` are the tokens' end offsets."""
-    groups, links, i, j = [], [], 0, 0
+    groups, links, i, j = [], array("q"), 0, 0
     for last_i, last_j in common_ends(a_ends, b_ends):
-        groups.append(f"{','.join(map(str, a[i : last_i + 1]))}|{','.join(map(str, b[j : last_j + 1]))}")
-        for k in range(i, last_i + 1):
-            first = bisect_right(b_ends, a_ends[k - 1] if k else 0, j, last_j + 1)
-            past = bisect_left(b_ends, a_ends[k], j, last_j + 1) + 1
-            links += [a[k] << 32 | other for other in b[first:past]]
+        some_a, some_b = a[i : last_i + 1], b[j : last_j + 1]
+        groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
+        if len(some_a) == 1 or len(some_b) == 1:
+            links.extend([x << 32 | y for x in some_a for y in some_b])
+        else:
+            for k, x in enumerate(some_a, i):
+                # A token overlaps those of the other side from its start's rank to its end's.
+                first = bisect_right(b_ends, a_ends[k - 1] if k else 0, j, last_j + 1)
+                past = bisect_left(b_ends, a_ends[k], first, last_j + 1) + 1
+                links.extend([x << 32 | y for y in b[first:past]])
         i, j = last_i + 1, last_j + 1
-    return Chunk(len(a), len(b), len(groups), ";".join(groups), np.array(links, "i8"))
+    return Chunk(len(a), len(b), ";".join(groups), links.tobytes())
 
 
 class Aligner:
@@ -95,7 +100,8 @@ class Aligner:
         self._first.no_truncation()
         self._first.no_padding()
         self._first.encode_special_tokens = True
-        letters = {ord(letter): byte for byte, letter in byte_letters().items()}
+        self._model, self._letters = self._first.model, byte_letters()
+        letters = {ord(letter): byte for byte, letter in self._letters.items()}
         self._first_bytes = {i: token.translate(letters).encode("latin-1", "replace") for token, i in self._first.get_vocab().items()}
 
         # Chunks carry their own spaces, so the model is not to add one.
@@ -106,39 +112,46 @@ class Aligner:
         if any(re.search(r"[^\s▁][▁ \n]|[A-Za-zÀ-ÖØ-öø-ÿ][.,]", name) for name in names):
             raise ValueError("pieces of the second tokenizer go on after a word's end")
         self._second_bytes = [bytes([int(n[1:-1], 16)]) if self._second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-        self._chunks: dict[str, Chunk | None] = {}
+        # Chunks asked for of late, and those before them; the latter are forgotten when the former fill their share.
+        self._recent: dict[str, Chunk | None] = {}
+        self._older: dict[str, Chunk | None] = {}
         self._size = 0
 
-    def _learn(self, chunks: list[str]) -> None:
-        if self._size > REMEMBERED_BYTES:
-            for old in list(islice(self._chunks, len(self._chunks) // 2)):
-                del self._chunks[old]
-            self._size //= 2
-        new = [c for c in set(chunks) if c not in self._chunks]
-        for chunk, first, b in zip(new, self._first.encode_batch_fast(new, add_special_tokens=False), self._second.encode(new, num_threads=1), strict=True):
-            a, found = first.ids, None
-            a_bytes, b_bytes = [self._first_bytes[i] for i in a], [self._second_bytes[i] for i in b]
-            if b"".join(a_bytes) == chunk.encode() == b"".join(b_bytes):
-                found = align(a, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes))))
-                self._size += len(found.groups) + found.links.nbytes
-            self._chunks[chunk] = found
-            self._size += 400 + len(chunk)  # with what Python needs for the objects
+    def _align(self, chunk: str) -> Chunk | None:
+        if ONE_WORD.fullmatch(chunk):  # goes to the model as it is
+            a = [token.id for token in self._model.tokenize(chunk.encode().decode("latin-1").translate(self._letters))]
+        else:
+            a = self._first.encode(chunk, add_special_tokens=False).ids
+        b = self._second.encode(chunk)
+        a_bytes, b_bytes = [self._first_bytes[i] for i in a], [self._second_bytes[i] for i in b]
+        if b"".join(a_bytes) == chunk.encode() == b"".join(b_bytes):
+            return align(a, [*accumulate(map(len, a_bytes))], b, [*accumulate(map(len, b_bytes))])
+        return None
+
+    def _look_up(self, chunks: set[str]) -> None:
+        """Put the alignment of every chunk among the recent ones."""
+        if self._size > REMEMBERED_BYTES // 2:
+            self._older, self._recent, self._size = self._recent, {}, 0
+        for chunk in chunks.difference(self._recent):
+            found = self._recent[chunk] = self._older[chunk] if chunk in self._older else self._align(chunk)
+            # With what Python needs for the objects.
+            self._size += 300 + len(chunk) + (len(found.groups) + len(found.links) if found else 0)
 
     def __call__(self, text: str | None) -> Chunk:
-        """The alignment of a space and ``text``; all zero if the text is empty or a tokenizer changes its bytes."""
+        """The alignment of a space and ``text``; empty if the text is, or if a tokenizer changes its bytes."""
         parts, found = CHUNKS.finditer(" " + text) if text else iter(()), []
         while block := [m[0] for m in islice(parts, CHUNKS_AT_ONCE)]:
-            if not all(map(self._chunks.__contains__, block)):
-                self._learn(block)
-            aligned = [self._chunks[c] for c in block]
+            self._look_up(set(block))
+            aligned = [self._recent[c] for c in block]
             if None in aligned:
-                return Chunk(0, 0, 0, "", np.zeros(0, "i8"))
-            n_a, n_b, n_groups, groups, links = zip(*aligned, strict=True)
-            found.append(Chunk(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.concatenate(links)))
-        if len(found) == 1:
-            return found[0]
-        links = [c.links for c in found] or [np.zeros(0, "i8")]
-        return Chunk(sum(c.n_a for c in found), sum(c.n_b for c in found), sum(c.n_groups for c in found), ";".join(c.groups for c in found), np.concatenate(links))
+                return Chunk(0, 0, "", b"")
+            found.append(joined(aligned))
+        return found[0] if len(found) == 1 else joined(found)
+
+
+def joined(chunks: list[Chunk]) -> Chunk:
+    n_a, n_b, groups, links = zip(*chunks, strict=True) if chunks else ((), (), (), ())
+    return Chunk(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
 
 
 @lru_cache(maxsize=1)
@@ -160,10 +173,10 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
         names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
         for part in slices(batches, "text", 1 << 20):
             found = [aligner(tokenizer, model)(text) for text in part.column("text").to_pylist()]
-            pairs, times = zip(*(np.unique(c.links, return_counts=True) for c in found), strict=True)
+            pairs, times = zip(*(np.unique(np.frombuffer(c.links, "i8"), return_counts=True) for c in found), strict=True)
             ends = pa.array(np.cumsum([0, *map(len, pairs)], dtype="i4"))
             lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values))) for values in (pairs, times)]
-            numbers = [pa.array(column, pa.int64()) for column in zip(*((c.n_a, c.n_b, c.n_groups, len(c.links)) for c in found), strict=True)]
+            numbers = [pa.array(column, pa.int64()) for column in zip(*((c.n_a, c.n_b, c.groups.count("|"), len(c.links) // 8) for c in found), strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *numbers, pa.array([c.groups for c in found]), *lists], names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
