@@ -158,26 +158,49 @@ def test_license_scan():
 
 
 def test_language_model(docs, rows, empty):
+    """Scores equal a plain version that walks dictionaries of n-grams; in every state all words add up to 1."""
     outside = F.col("doc_id") % 5 == 1
-    tokens = [(i, re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(FOLD)) + [""]) for i, t in rows]
-    count, pair = collections.Counter(), collections.Counter()
-    for i, w in tokens:
-        if i % 5 != 1:
-            count.update(w)
-            pair.update(zip(["", *w], w))
-    n, v = sum(count.values()), len(count)
-    once, twice = (sum(c == k for c in count.values()) for k in (1, 2))
-    d = once / (once + 2 * twice)
-    root = lambda x: (count[x] - d if count[x] else d * v) / n
-    step = lambda u, x: 0.2 * pair[u, x] / count[u] + 0.8 * root(x) if count[u] else root(x)
+    texts = [(i, re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(FOLD)) + [""]) for i, t in rows]
+    seen = {n: collections.Counter() for n in (1, 2, 3)}
+    after = {n: collections.Counter() for n in (1, 2, 3)}
+    for i, w in texts:
+        for k in range(len(w)) if i % 5 != 1 else ():
+            for n in (1, 2, 3) if k else (1, 2):
+                gram = tuple(["", *w][k + 2 - n : k + 2])
+                seen[n][gram] += 1
+                after[n][gram[:-1]] += 1
+    total, kinds = sum(seen[1].values()), len(seen[1])
+    once, twice = (sum(c == k for c in seen[1].values()) for k in (1, 2))
+    discount = once / (once + 2 * twice)
+    every = {x for _, w in texts for x in w}
+
+    def chance(state, word):
+        if not state:
+            return (max(seen[1][word,] - discount, 0) + discount * kinds / (len(every) + 1)) / total
+        n = len(state) + 1
+        weight = len(seen[n]) / len(seen[n - 1])
+        return (seen[n][*state, word] + weight * chance(state[1:], word)) / (after[n][state] + weight)
+
     got = {r.doc_id: r for r in language_model.score_texts(docs, outside).collect()}
-    for i, w in tokens:
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w), sum(x in count for x in w), n)
-        assert got[i].base_score == pytest.approx(sum(math.log10((count[x] + 0.5) / (n + 0.5 * (v + 1))) for x in w))
-        assert got[i].score == pytest.approx(sum(math.log10(step(u, x)) for u, x in zip(["", *w], w)))
+    for i, w in texts:
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w), sum((x,) in seen[1] for x in w), total)
+        assert got[i].base_score == pytest.approx(sum(math.log10((seen[1][x,] + 0.5) / (total + 0.5 * (kinds + 1))) for x in w))
+        assert got[i].score == pytest.approx(sum(math.log10(chance(tuple(["", *w][max(0, k - 1) : k + 1]), x)) for k, x in enumerate(w)))
+    for state in ((), ("",), ("", "one"), tuple(texts[9][1][3:5]), ("never", "seen")):
+        assert sum(chance(state, x) for x in [*every, "neither"]) == pytest.approx(1)
     assert language_model.score_texts(empty, outside).count() == 0
 
 
+def test_unseen_words_are_less_likely_than_rare_ones(spark):
+    """Made-up texts: ten unseen words score below ten that occur once, and those below common ones."""
+    common, rare = words(30, 40), [f"rare{k}" for k in range(200)]
+    train = [(k, " ".join(random.Random(k).choices(common, k=40) + [rare[k]])) for k in range(200)]
+    asked = [(1000, " ".join(f"new{k}" for k in range(10))), (1001, " ".join(rare[:20:2])), (1002, " ".join(common[:10]))]
+    scored = language_model.score_texts(spark.createDataFrame(train + asked, "doc_id long, text string"), F.col("doc_id") >= 1000)
+    unseen, seldom, often = (r.score for r in scored.where("doc_id >= 1000").orderBy("doc_id").collect())
+    assert unseen < seldom < often
+
+
 def test_nearest_vectors(spark):
     """Made-up vectors of unequal length, with ties, a zero vector, nulls and a non-finite component."""
     x = np.random.default_rng(1).normal(size=(400, 16))

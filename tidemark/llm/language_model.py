@@ -1,15 +1,19 @@
-"""Log-probabilities of whole texts under a word-pair language model of the corpus.
-
-The model is a weighted backoff automaton.  Every word seen in training is a
-state, reached by reading it.  From a state, an arc for each word seen after
-it carries that pair's smoothed log-probability; for any other word a failure
-arc leads to the root at a fixed cost, where every word has an arc and unseen
-words share one.  A text starts in the state of the text end.
+"""Log-probabilities of whole texts under a language model of the corpus.
+
+The model is a weighted backoff automaton.  Every word and every word pair
+seen in training is a state, reached by reading it.  From a state, an arc for
+each word seen after it carries that n-gram's share of the state's count; a
+failure arc leads from a pair to its last word, and from a word to the root.
+Its weight follows from the counts: the less often a state was seen, the more
+of its probability it passes on.  The root has an arc for every word, and
+unseen words share what is taken off the seen ones.  In each state, the
+probabilities of all words add up to 1.  A text starts in the state of the
+text end.
 
 Neither corpus nor model fits in one place, so they meet in parts.  Texts are
 written as blocks of some million words, each with its own vocabulary.  A
-block asks for the training counts of its distinct words and pairs, sending
-along its own; the counts are summed by key and returned.  A block then has
+block asks for the training counts of its distinct n-grams, sending along its
+own; the counts are summed by key and returned.  A block then has
 the part of the automaton that its texts can reach, and walks them.
 """
 
@@ -29,13 +33,11 @@ from tidemark.llm.words import HASHED_BYTES, mix, values, word_hashes
 
 HELD_OUT = (5, 1)
 BLOCK_WORDS = 2_000_000
-# Keys of words and pairs that one task sums up.
+# Keys of n-grams of one length that one task sums up.
 KEYS_PER_TASK = 3_000_000
-# Share of a state's probability that its failure arc passes to the root.
-BACKOFF = 0.8
 TEXT_END = values(1, 5)[0]
-# Pairs are known by so many bits of their hash: fewer than one in 1,000 clash among 10**13 pairs.
-PAIR_BITS = 56
+# Pairs and triples are known by so many bits of their hash: fewer than one in 1,000 clash among 10**13 of them.
+GRAM_BITS = 56
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -93,7 +95,7 @@ def blocks(docs: DataFrame, excluded: Column) -> DataFrame:
 
 
 class Block:
-    """A block's words and pairs, in the order in which their counts are asked for."""
+    """A block's words, pairs and triples, in the order in which their counts are asked for."""
 
     def __init__(self, vocabulary: bytes, words: bytes, lengths: np.ndarray, excluded: np.ndarray) -> None:
         self.vocabulary = np.cumsum(unpack(vocabulary), dtype="u8")
@@ -102,22 +104,33 @@ class Block:
         self.training = np.repeat(~np.asarray(excluded, bool), lengths)
         self.before = np.roll(self.words, 1)
         self.before[self.starts] = np.searchsorted(self.vocabulary, TEXT_END)
-        pairs, self.pair = np.unique(self.before * len(self.vocabulary) + self.words, return_inverse=True)
-        first, second = np.divmod(pairs, len(self.vocabulary))
-        keys = mix(self.vocabulary[first] * np.uint64(3) + self.vocabulary[second]) >> np.uint64(64 - PAIR_BITS)
-        order = np.argsort(keys)
-        self.pair_keys, rank = keys[order], np.empty(len(order), "i8")
+        self.pair_keys, self.pair = self._longer(self.vocabulary, self.before)
+        # A text's first word has one word before it, the text end; its triple is not used.
+        self.pair_before = np.roll(self.pair, 1)
+        self.triple_keys, self.triple = self._longer(self.pair_keys, self.pair_before)
+
+    def _longer(self, keys: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of all contexts followed by their word, and which of them each place of the texts has."""
+        grams, place = np.unique(context * len(self.vocabulary) + self.words, return_inverse=True)
+        first, last = np.divmod(grams, len(self.vocabulary))
+        longer = mix(keys[first] * np.uint64(3) + self.vocabulary[last]) >> np.uint64(64 - GRAM_BITS)
+        order = np.argsort(longer)
+        rank = np.empty(len(order), "i8")
         rank[order] = np.arange(len(order))
-        self.pair = rank[self.pair]
-
-    def requests(self, tasks: int) -> Iterator[tuple[bool, int, np.ndarray, np.ndarray]]:
-        """For words and pairs, by the task that sums them: keys and own training counts."""
-        for pairs, keys, places, bits in ((False, self.vocabulary, self.words, 64), (True, self.pair_keys, self.pair, PAIR_BITS)):
-            counts = np.bincount(places[self.training], minlength=len(keys))
+        return longer[order], rank[place]
+
+    def requests(self, tasks: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For words, pairs and triples, by the task that sums them: keys and own training counts."""
+        grams = ((self.vocabulary, self.words, 64), (self.pair_keys, self.pair, GRAM_BITS), (self.triple_keys, self.triple, GRAM_BITS))
+        counted = self.training.copy()
+        for length, (keys, places, bits) in enumerate(grams, 1):
+            if length == 3:
+                counted[self.starts] = False
+            counts = np.bincount(places[counted], minlength=len(keys))
             edges = np.searchsorted(keys, np.array([(t << bits) // tasks for t in range(1, tasks)], "u8"))
             for task, (k, c) in enumerate(zip(np.split(keys, edges), np.split(counts, edges), strict=True)):
                 if len(k):
-                    yield pairs, task, k, c
+                    yield length, task, k, c
 
 
 def ask(texts: DataFrame, tasks: int) -> DataFrame:
@@ -125,17 +138,18 @@ def ask(texts: DataFrame, tasks: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["vocabulary"], row["words"], np.array(row["lengths"]), np.array(row["excluded"]))
-                rows = [{"pairs": p, "task": t, "block": row["block"], "keys": pack(rising(k)), "counts": pack(c)} for p, t, k, c in block.requests(tasks)]
-                yield pa.RecordBatch.from_pylist(rows)
+                rows = [{"length": n, "task": t, "block": row["block"], "keys": pack(rising(k)), "counts": pack(c)} for n, t, k, c in block.requests(tasks)]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return texts.select("block", "lengths", "excluded", "vocabulary", "words").mapInArrow(run, "pairs boolean, task long, block long, keys binary, counts binary")
+    schema = pa.schema([("length", pa.int32()), ("task", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    return texts.select("block", "lengths", "excluded", "vocabulary", "words").mapInArrow(run, "length int, task long, block long, keys binary, counts binary")
 
 
 def answer(requests: DataFrame) -> DataFrame:
     """Sum the counts of each key over all blocks and give every block the sums that it asked for.
 
-    A row without a block tells how many of the task's words occur in
-    training, once, and twice.
+    A row without a block tells how many keys the task got, and how many of
+    them occur in training, once, and twice.
     """
 
     def run(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
@@ -144,16 +158,16 @@ def answer(requests: DataFrame) -> DataFrame:
         known, place = np.unique(np.concatenate(parts), return_inverse=True)
         sums = np.bincount(place, np.concatenate([unpack(c) for c in asked["counts"]]), len(known)).astype("i8")
         back = np.split(sums[place], np.cumsum([len(p) for p in parts])[:-1])
-        rows = [(key[0], key[1], b, pack(c), None, None, None) for b, c in zip(asked["block"], back, strict=True)]
-        if not key[0]:
-            rows.append((key[0], key[1], None, None, int((sums > 0).sum()), int((sums == 1).sum()), int((sums == 2).sum())))
-        frame = pd.DataFrame(rows, columns=["pairs", "task", "block", "counts", "seen", "once", "twice"])
-        return frame.astype({c: "Int64" for c in ("block", "seen", "once", "twice")})
+        rows = [(*key, b, pack(c), None, None, None, None) for b, c in zip(asked["block"], back, strict=True)]
+        rows.append((*key, None, None, len(known), int((sums > 0).sum()), int((sums == 1).sum()), int((sums == 2).sum())))
+        frame = pd.DataFrame(rows, columns=["length", "task", "block", "counts", "keys", "seen", "once", "twice"])
+        return frame.astype({c: "Int64" for c in ("block", "keys", "seen", "once", "twice")})
 
-    return requests.groupBy("pairs", "task").applyInPandas(run, "pairs boolean, task long, block long, counts binary, seen long, once long, twice long")
+    schema = "length int, task long, block long, counts binary, keys long, seen long, once long, twice long"
+    return requests.groupBy("length", "task").applyInPandas(run, schema)
 
 
-def score_texts(docs: DataFrame, excluded: Column, backoff: float = BACKOFF) -> DataFrame:
+def score_texts(docs: DataFrame, excluded: Column) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row of ``docs``.
 
     Tokens are the words, A-Z lower-cased, and the text end.  ``score`` is the
@@ -167,8 +181,11 @@ def score_texts(docs: DataFrame, excluded: Column, backoff: float = BACKOFF) ->
     trained = F.aggregate(F.arrays_zip("lengths", "excluded"), F.lit(0).cast("long"), lambda n, x: n + F.when(x.excluded, 0).otherwise(x.lengths))
     total, train = (int(x or 0) for x in texts.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x)), F.sum(trained)).first())
     counts = staged(answer(ask(texts, 1 + total // KEYS_PER_TASK)), "word-counts")
-    seen, once, twice = (int(x or 0) for x in counts.agg(F.sum("seen"), F.sum("once"), F.sum("twice")).first())
+    totals = {r.length: r for r in counts.groupBy("length").agg(*(F.sum(c).alias(c) for c in ("keys", "seen", "once", "twice"))).collect()}
+    kinds, seen, once, twice = ((totals[1][c] for c in ("keys", "seen", "once", "twice")) if totals else (0, 0, 0, 0))
     discount = once / max(1, once + 2 * twice) or 0.5
+    # Backoff passes on as much as so many more readings of a state would: the words that follow a state on average.
+    followers = {n: totals[n]["seen"] / max(1, totals[n - 1]["seen"]) if totals else 0.0 for n in (2, 3)}
 
     def walk(text: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         columns = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -177,18 +194,24 @@ def score_texts(docs: DataFrame, excluded: Column, backoff: float = BACKOFF) ->
         row = text.iloc[0]
         block = Block(row["vocabulary"], row["words"], row["lengths"], row["excluded"])
         counted = counted.sort_values("task")
-        word, pair = (np.concatenate([unpack(c) for c in counted.loc[counted["pairs"] == p, "counts"]]).astype("f8") for p in (False, True))
+        word, pair, triple = (np.concatenate([unpack(c) for c in counted.loc[counted["length"] == n, "counts"]]).astype("f8") for n in (1, 2, 3))
         base = np.log10((word + 0.5) / (train + 0.5 * (seen + 1)))
-        # Arcs from the root: discounted shares, the discounts going to unseen words.
-        root = np.where(word > 0, word - discount, discount * seen) / train if train else np.ones(len(word))
-        here, state, arc = root[block.words], word[block.before], pair[block.pair]
-        step = np.log10(np.where(state > 0, (1 - backoff) * arc / np.maximum(state, 1) + backoff * here, here))
+        # From the root: discounted shares, and the discounts in equal parts for all words that occur and one that never does.
+        root = (np.maximum(word - discount, 0) + discount * seen / (kinds + 1)) / train if train else np.ones(len(word))
+        step = root[block.words]
+        if train:
+            step = (pair[block.pair] + followers[2] * step) / (word[block.before] + followers[2])
+            state = pair[block.pair_before] + followers[3]
+            longer = (triple[block.triple] + followers[3] * step) / np.where(state > 0, state, 1)
+            longer[block.starts] = step[block.starts]
+            step = np.where(state > 0, longer, step)
+        step = np.log10(step)
         per_text = lambda x: np.add.reduceat(x, block.starts)
         known = per_text((word > 0)[block.words].astype("i8"))
         ids = pd.array(row["ids"], "Int64") if not any(pd.isna(row["ids"])) else pd.array([None if pd.isna(i) else int(i) for i in row["ids"]], "Int64")
         return pd.DataFrame(dict(zip(columns, (ids, row["lengths"], known, train, per_text(base[block.words]), per_text(step)), strict=True)))
 
-    sums = counts.where("block is not null").select("block", "pairs", "task", "counts")
+    sums = counts.where("block is not null").select("block", "length", "task", "counts")
     return texts.groupBy("block").cogroup(sums.groupBy("block")).applyInPandas(
         walk, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
