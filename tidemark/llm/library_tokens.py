@@ -17,7 +17,8 @@ KEEPING = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 DROPPING = re.compile(f"[^{WHITE_SPACE}]+")
 # One word of Latin letters, perhaps after one space: a single piece to both files' split patterns.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-CACHED_CHUNKS = 1_500_000
+# Memory for the chunks that a Python worker remembers, with what Python needs for each.
+REMEMBERED_BYTES, BYTES_PER_CHUNK = 96 << 20, 200
 
 
 def byte_letters() -> dict[int, str]:
@@ -41,10 +42,12 @@ class ChunkIds(dict):
         self._letters = byte_letters()
         self._keeps_space = keeps_space
         self._chunks = (KEEPING if keeps_space else DROPPING).findall
+        self._size = 0
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
+        if self._size >= REMEMBERED_BYTES:
             self.clear()
+            self._size = 0
         if chunk[-1] in ".," and ONE_WORD.fullmatch(chunk, 0, len(chunk) - 1):
             ids = self[chunk[:-1]] + self[chunk[-1]]
         elif chunk[0] == "\n" and ONE_WORD.fullmatch(chunk, 1) and chunk[1] != " ":
@@ -57,6 +60,7 @@ class ChunkIds(dict):
             ids = array("I", [p.id for p in pieces]).tobytes()
         else:
             ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        self._size += BYTES_PER_CHUNK + len(chunk) + len(ids)
         self[chunk] = ids
         return ids
 

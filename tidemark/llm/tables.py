@@ -14,7 +14,7 @@ from tidemark.session import new_run_folder
 from tidemark.sources.landed import read_landed
 
 # Text handled at a time inside a task; a longer single text is handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
