@@ -33,7 +33,7 @@ FIRST_TOKENIZER, SECOND_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A single new line between words, a word of Latin letters, or anything up to the next space or new line after a word.
 CHUNKS = re.compile(r"\n(?=\S)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[., \n]|$)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # Memory for the chunks that a Python worker remembers, and chunks looked up in one go.
-REMEMBERED_BYTES, CHUNKS_AT_ONCE = 160 << 20, 1 << 15
+REMEMBERED_BYTES, CHUNKS_AT_ONCE = 256 << 20, 1 << 15
 # Id pairs whose counts every task holds; links of rarer pairs are looked up in a join.
 HELD_PAIRS = 1 << 18
 
@@ -50,15 +50,19 @@ def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
         return [(i, j) for j, i in common_ends(b, a)]
     found, at, size = [], 0, len(b)
     for i, end in enumerate(a):
-        step = 1
-        while at + step <= size and b[at + step - 1] < end:
-            step *= 2
-        if step > 1:
-            at = bisect_left(b, end, at + step // 2, min(at + step, size))
         if at == size:
             break
+        if b[at] < end:
+            step, past = 1, at + 1
+            while past < size and b[past] < end:
+                step *= 2
+                at, past = past, past + step
+            at = bisect_left(b, end, at + 1, min(past, size)) if step > 1 else past
+            if at == size:
+                break
         if b[at] == end:
             found.append((i, at))
+            at += 1
     return found
 
 
@@ -73,20 +77,20 @@ class Chunk(NamedTuple):
 
 def align(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> Chunk:
     """Group and link two token sequences over the same bytes; ``*_ends`` are the tokens' end offsets."""
-    groups, links, i, j = [], array("q"), 0, 0
+    groups, links, i, j = [], [], 0, 0
     for last_i, last_j in common_ends(a_ends, b_ends):
         some_a, some_b = a[i : last_i + 1], b[j : last_j + 1]
-        groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
+        groups.append(",".join(map(str, some_a)) + "|" + ",".join(map(str, some_b)))
         if len(some_a) == 1 or len(some_b) == 1:
-            links.extend([x << 32 | y for x in some_a for y in some_b])
+            links += [x << 32 | y for x in some_a for y in some_b]
         else:
             for k, x in enumerate(some_a, i):
                 # A token overlaps those of the other side from its start's rank to its end's.
                 first = bisect_right(b_ends, a_ends[k - 1] if k else 0, j, last_j + 1)
                 past = bisect_left(b_ends, a_ends[k], first, last_j + 1) + 1
-                links.extend([x << 32 | y for y in b[first:past]])
+                links += [x << 32 | y for y in b[first:past]]
         i, j = last_i + 1, last_j + 1
-    return Chunk(len(a), len(b), ";".join(groups), links.tobytes())
+    return Chunk(len(a), len(b), ";".join(groups), array("q", links).tobytes())
 
 
 class Aligner:
