@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import keep_latest
+from tidemark.operators.normalize import upper_names
 from tidemark.plans import jobs, schedule
 from tidemark.plans.pipelines import SyncContext, SyncFailed, sync_all, sync_current, sync_insert_only
 from tidemark.plans.replay import replay_report
 from tidemark.sources.landed import read_landed
 from tidemark.spec import CURRENT_STATE, TableSpec
-from tidemark.streaming.sync import merge_current, sync_stream
+from tidemark.sinks.targets import BUCKET
+from tidemark.streaming.sync import append_changes, changes_table, compact_current, read_current, sync_stream
 
 
 def _t(row):
@@ -170,12 +172,49 @@ def test_stream_restart_and_replay(spark, tmp_path):
     land(2)
     land(3)
     run_stream()  # restarts from the checkpoint
-    got = _sorted((r["ID"], r["UPDATED_AT"], r["NAME"]) for r in ctx.target(SPEC).read().collect())
-    assert got == _expected()
-    before = _sorted(tuple(r) for r in ctx.target(SPEC).read().collect())
+
+    def state():
+        return _sorted((r["ID"], r["UPDATED_AT"], r["NAME"]) for r in read_current(ctx, SPEC).collect())
+
+    assert state() == _expected()
+    assert not ctx.target(SPEC).exists()  # streams only append to the changes
     replayed = spark.createDataFrame(runs[1], SCHEMA).drop("run_at").toDF("ID", "UPDATED_AT", "NAME")
-    merge_current(ctx, SPEC, replayed)
-    assert _sorted(tuple(r) for r in ctx.target(SPEC).read().collect()) == before
+    append_changes(ctx, SPEC, replayed)
+    assert state() == _expected()
+    compact_current(ctx, SPEC)
+    assert changes_table(ctx, SPEC).read().isEmpty() and ctx.target(SPEC).read().count() == len(_expected())
+    assert state() == _expected()
+    append_changes(ctx, SPEC, replayed)
+    assert state() == _expected()
+
+
+def _bucket_files(spark, target):
+    """The snapshot folder that each bucket's files lie in."""
+    snapshot = F.regexp_extract(F.col("_metadata.file_path"), "snapshot-[0-9a-f]+", 0)
+    return {tuple(r) for r in spark.table(target.name).select(BUCKET, snapshot).distinct().collect()}
+
+
+def test_small_changes_write_only_their_buckets(spark, sf001):
+    ctx = SyncContext.fresh(spark, "test_buckets", rows_per_bucket=50)
+    target = ctx.adopt(jobs.PETS, read_landed(spark, sf001, "wh_pets"))
+    source = read_landed(spark, sf001, "pg_pets")
+    sync_current(ctx, source, jobs.PETS, schedule.LATEST)
+    before, rows = _bucket_files(spark, target), target.read().count()
+    few = source.orderBy("id").limit(3).withColumn("updated_at", F.lit(dt.datetime(2024, 1, 31))).withColumn("name", F.lit("renamed"))
+    report = sync_current(ctx, few, jobs.PETS, schedule.LATEST)
+    assert (report.staged_rows, report.inserted_rows) == (3, 3)
+    synced = _bucket_files(spark, target)
+    assert len(before) > 20 and 1 <= len(synced - before) <= 3
+    assert target.read().count() == rows and target.read().where("NAME = 'renamed'").count() == 3
+
+    changed = few.withColumn("name", F.lit("streamed")).withColumn("updated_at", F.lit(dt.datetime(2024, 2, 1)))
+    unkeyed = changed.limit(1).withColumn("id", F.lit(None).cast("bigint"))
+    append_changes(ctx, jobs.PETS, upper_names(changed.unionByName(unkeyed).unionByName(unkeyed)))
+    merged = read_current(ctx, jobs.PETS)
+    assert merged.where("NAME = 'streamed'").count() == 4 and merged.count() == rows + 1
+    compact_current(ctx, jobs.PETS)
+    assert len(_bucket_files(spark, target) - synced) <= 4
+    assert target.read().where("NAME = 'streamed'").count() == 4 and target.read().count() == rows + 1
 
 
 def test_stream_equals_batch_on_landed_table(spark, sf0001):

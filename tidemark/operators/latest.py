@@ -14,7 +14,8 @@ KEEP_ONE = "keep_one"
 DROP_ALL = "drop_all"
 
 
-def _any_null(keys) -> Column:
+def any_null(keys) -> Column:
+    """Whether any key column is null."""
     return reduce(lambda a, b: a | b, [col(k).isNull() for k in keys])
 
 
@@ -77,8 +78,8 @@ def keep_latest(
     keys = list(keys)
     names = df.columns
     others = [c for c in names if c not in keys]
-    null_rows = df.filter(_any_null(keys))
-    keyed = df.filter(~_any_null(keys))
+    null_rows = df.filter(any_null(keys))
+    keyed = df.filter(~any_null(keys))
     parts = [col(version).alias("__v")]
     if prefer is not None:
         parts.append(prefer.alias("__p"))
@@ -107,7 +108,7 @@ def drop_superseded_literal(df: DataFrame, keys=("ID",), version: str = "UPDATED
     do for a window.
     """
     keys = list(keys)
-    keyed = df.filter(~_any_null(keys))
+    keyed = df.filter(~any_null(keys))
     per_version = keyed.filter(col(version).isNotNull()).groupBy(*[col(k) for k in keys], col(version)).agg(
         F.count(F.lit(1)).alias("__n")
     )
@@ -120,4 +121,4 @@ def drop_superseded_literal(df: DataFrame, keys=("ID",), version: str = "UPDATED
         | ((col(version) == F.col("__newest")) & (F.col("__at_newest") == 1))
     )
     kept = joined.filter(keep).select(*[col(c) for c in df.columns])
-    return kept.unionByName(df.filter(_any_null(keys)))
+    return kept.unionByName(df.filter(any_null(keys)))

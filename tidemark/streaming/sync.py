@@ -1,13 +1,16 @@
 """Landed extracts as a stream of overlapping micro-batches into a target.
 
-The tables themselves are the state: every micro-batch is merged with an
-idempotent step, so a replayed batch (after a restart, or an overlapping
-extract) changes nothing, and the result does not depend on how landed
-extracts are grouped into micro-batches.  Progress lives in the checkpoint;
-``availableNow`` processes everything landed so far and then stops.
-
-Watermarks are not used: a late row is merged like any other and survives
-only if it is the newest version.
+Micro-batches only append: what they bring lies in a table of its own beside
+the target, and :func:`read_current` or :func:`read_history` merges the two
+when they are read.  The merge is idempotent, so a replayed batch (after a
+restart, or an overlapping extract) changes nothing, and the result does not
+depend on how landed extracts are grouped into micro-batches or in which order
+they arrive.  :func:`compact_current` and :func:`publish_history` write the
+merged rows into the target when they are called, such as once a day.
+
+Progress lives in the checkpoint; ``availableNow`` processes everything landed
+so far and then stops.  Watermarks are not used: a late row is merged like any
+other and survives only if it is the newest version.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.latest import any_null, keep_latest
 from tidemark.operators.merge import append_versions, replace_matching
 from tidemark.operators.normalize import col, dedupe, upper_names
 from tidemark.operators.records import (
@@ -28,32 +32,66 @@ from tidemark.operators.records import (
     stage_pages,
     staged_bad_pages,
 )
-from tidemark.operators.schema import align
-from tidemark.plans.pipelines import ONE_ROW_PER_KEY, SyncContext, merge_current_state
+from tidemark.operators.schema import align, evolve
+from tidemark.plans.pipelines import SyncContext
 from tidemark.sinks.targets import TargetTable
 from tidemark.spec import TableSpec
 
 RUN = "__run_at"
 
 
-def merge_current(ctx: SyncContext, spec: TableSpec, batch: DataFrame, batch_rows: int | None = None) -> None:
-    """Apply one batch of current-state rows: new versions in, then one latest row per key.
+def changes_table(ctx: SyncContext, spec: TableSpec) -> TargetTable:
+    """The append-only table of rows streamed since the target was last compacted."""
+    return ctx.target(f"{spec.target_name(ctx.env)}_CHANGES")
 
-    New versions are (key, version) pairs the target lacks, nulls equal; the
-    first landing of a version wins.  Re-applying a batch is a no-op.
+
+def append_changes(ctx: SyncContext, spec: TableSpec, batch: DataFrame) -> int:
+    """Append a batch's latest row per key to the target's changes; return how many rows that were."""
+    changes = changes_table(ctx, spec)
+    if not changes.exists():
+        changes.create_empty(batch.schema)
+    changes.add_columns(batch.schema)
+    return changes.append(keep_latest(dedupe(batch), spec.keys, spec.version))
+
+
+def with_changes(current: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Current-state rows and changes as one: the latest row per key, of equal versions the greatest row.
+
+    Rows without a key stay, each changed one once.
     """
-    batch = dedupe(batch)
-    target = ctx.target(spec)
-    if not target.exists():
-        target.create_empty(batch.schema)
-        target.set_property(ONE_ROW_PER_KEY, "true")
-    target.add_columns(batch.schema)
-    current = target.read()
-    shaped = align(batch, current.schema)
-    clean = target.property(ONE_ROW_PER_KEY) == "true"
-    rows = batch_rows if batch_rows is not None else shaped.count()
-    target.replace(merge_current_state(current, shaped, spec.keys, spec.version, rows, clean, batch_wins_ties=False))
-    target.set_property(ONE_ROW_PER_KEY, "true")
+    latest = keep_latest(current.unionByName(changes), spec.keys, spec.version, null_keys="drop")
+    unkeyed = current.filter(any_null(spec.keys))
+    return latest.unionByName(unkeyed).unionByName(changes.filter(any_null(spec.keys)).subtract(unkeyed))
+
+
+def read_current(ctx: SyncContext, spec: TableSpec) -> DataFrame:
+    """The target of :func:`sync_stream` with all changes streamed so far."""
+    target, changes = ctx.target(spec), changes_table(ctx, spec)
+    if not changes.exists():
+        return target.read()
+    streamed = changes.read()
+    current = evolve(target.read(), streamed.schema) if target.exists() else streamed.limit(0)
+    return with_changes(current, align(streamed, current.schema), spec)
+
+
+def compact_current(ctx: SyncContext, spec: TableSpec) -> None:
+    """Write the changes into the buckets of the target that they lie in, and start a new, empty table of changes.
+
+    Call it while no stream runs.  If it stops halfway, the next call
+    completes it.
+    """
+    changes = changes_table(ctx, spec)
+    if not changes.exists() or changes.read().isEmpty():
+        return
+    target = ctx.adopt(spec, changes.read().limit(0))
+    target.add_columns(changes.schema)
+    streamed = align(changes.read(), target.schema)
+    if target.bucket_keys:
+        buckets = target.buckets_of(streamed)
+        target.place_buckets(target.write_buckets(with_changes(target.read(buckets), streamed, spec)), buckets)
+    else:
+        target.replace(with_changes(target.read(), streamed, spec))
+    changes.replace(changes.read().limit(0))
 
 
 def sync_stream(
@@ -63,17 +101,13 @@ def sync_stream(
     checkpoint: str,
     drop_columns=("run_at",),
 ):
-    """Merge a stream of landed current-state extracts into ``spec``'s target.
+    """Append a stream of landed current-state extracts to the changes of ``spec``'s target.
 
-    Returns the finished query (``availableNow``: all landed input, then stop).
+    :func:`read_current` gives the resulting state.  Returns the finished query (``availableNow``: all landed input, then stop).
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = upper_names(batch.drop(*drop_columns))
-        count = rows.count()
-        if count == 0:
-            return
-        merge_current(ctx, spec, rows, count)
+        append_changes(ctx, spec, upper_names(batch.drop(*drop_columns)))
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -124,7 +158,7 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
     """Take one micro-batch of page responses into the arrivals of a version history.
 
     Bad pages go to the quarantine once each.  Versions that an earlier run
-    has brought are left out; :func:`publish_history` settles the rest.
+    has brought are left out; :func:`read_history` settles the rest.
     """
     staging = ctx.staging(f"{spec.name}-{epoch_id}", fmt="text")
     try:
@@ -148,35 +182,47 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
         staging.remove()
 
 
-def publish_history(ctx: SyncContext, spec: TableSpec) -> None:
-    """Bring the target up to date with all arrivals.
+def keys_before(ctx: SyncContext, spec: TableSpec) -> TargetTable:
+    """The versions that the target held when streamed ones were first written to it."""
+    return ctx.target(f"{spec.target_name(ctx.env)}_BEFORE_STREAM")
+
 
-    The target gets each version (tenant, ID, change date) from the earliest
-    run that brought it, with all distinct rows of that run.  This follows
-    from the arrivals alone, so their order, grouping and repeats don't
-    matter.  Versions that the target held before its first stream, or that
-    only other jobs added since, stay as they are.
+def read_history(ctx: SyncContext, spec: TableSpec) -> DataFrame:
+    """The target of :func:`sync_stream_history` with all versions streamed so far.
+
+    It has each version (tenant, ID, change date) from the earliest run that
+    brought it, with all distinct rows of that run.  This follows from the
+    arrivals alone, so their order, grouping and repeats don't matter.
+    Versions that the target held before, or that other jobs added to it,
+    stay as they are.
     """
-    arrivals = arrivals_table(ctx, spec)
+    target, arrivals, before = ctx.target(spec), arrivals_table(ctx, spec), keys_before(ctx, spec)
     if not arrivals.exists():
-        return
+        return target.read()
     keys = [*spec.keys, spec.version]
     streamed = dedupe(earliest_run_rows(arrivals.read(), keys).drop(RUN))
-    target, before = ctx.target(spec), ctx.target(f"{spec.target_name(ctx.env)}_BEFORE_STREAM")
-    if not before.exists():
-        before.create(target.read() if target.exists() else streamed.limit(0))
     if not target.exists():
-        target.create_empty(streamed.schema)
-    target.add_columns(streamed.schema)
-    settled = append_versions(before.read(), align(streamed, target.schema), spec.keys, spec.version)
-    target.replace(replace_matching(target.read(), settled, keys))
+        return streamed
+    held = evolve(target.read(), streamed.schema)
+    settled = append_versions(before.read() if before.exists() else held, align(streamed, held.schema), spec.keys, spec.version)
+    return replace_matching(held, settled, keys)
+
+
+def publish_history(ctx: SyncContext, spec: TableSpec) -> None:
+    """Write the streamed versions into the target, for readers that know only the target."""
+    history, target, before = read_history(ctx, spec), ctx.target(spec), keys_before(ctx, spec)
+    if not target.exists():
+        target.create_empty(history.schema)
+    if not before.exists():
+        before.create(target.read().select(*[col(k) for k in [*spec.keys, spec.version]]).distinct())
+    target.add_columns(history.schema)
+    target.replace(history)
 
 
 def sync_stream_history(ctx: SyncContext, stream: DataFrame, spec: TableSpec, checkpoint: str):
-    """Merge a stream of landed API responses into a version-history target.
+    """Append a stream of landed API responses to the arrivals of a version history.
 
-    Micro-batches only append; the target is written once, when the stream
-    has taken in everything landed so far.
+    :func:`read_history` gives the resulting history.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -189,5 +235,4 @@ def sync_stream_history(ctx: SyncContext, stream: DataFrame, spec: TableSpec, ch
         .start()
     )
     query.awaitTermination()
-    publish_history(ctx, spec)
     return query
