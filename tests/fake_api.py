@@ -21,6 +21,8 @@ TENANTS = {
     "down": (3, "always_fails"),
     "partial": (5, "fails_from_offset_2"),
     "large": (9, "healthy"),
+    "gap": (15, "fails_from_2_to_11"),
+    "broken": (5, "second_page_is_cut_off"),
 }
 
 _calls: dict = defaultdict(int)
@@ -57,6 +59,10 @@ def transport(url: str, headers: dict, timeout: float) -> tuple[int, str]:
         raise ConnectionError("connection reset by peer")
     if behaviour == "fails_from_offset_2" and skip >= 2:
         return 502, ""
+    if behaviour == "fails_from_2_to_11" and 2 <= skip < 12:
+        return 500, ""
+    if behaviour == "second_page_is_cut_off" and skip == 2:
+        return 200, '{"value": [{"Id"'
     records = _records(tenant, n)
     condition = query["$filter"][0]
     for op, keep in (("ge", lambda d, b: d >= b), ("lt", lambda d, b: d < b)):

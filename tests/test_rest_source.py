@@ -58,11 +58,17 @@ def test_failing_tenant_raises_by_default(spark):
 
 
 def test_skip_mode_reports_error_rows(spark):
-    rows, requests, errors = _summary(_read(spark, ["down", "partial", "short"], on_error="skip"))
-    assert rows == {"partial": 2, "short": 3}
-    # After a lost page the listing goes on; three in a row end it, a lost first page at once.
-    assert requests == {"down": 7, "partial": 1 + 3 * 7, "short": 2}
-    assert errors == {"down", "partial"}
+    rows, requests, errors = _summary(_read(spark, ["down", "partial", "short", "gap", "broken"], on_error="skip"))
+    # After lost pages, however many, the listing goes on as long as the API answers any later page.
+    assert rows == {"partial": 2, "short": 3, "gap": 2 + 3, "broken": 2 + 1}
+    # An answer without a record array is final.
+    assert requests == {"down": 7, "partial": 1 + 7, "short": 2, "gap": 1 + 5 * 7 + 2, "broken": 3}
+    assert errors == {"down", "partial", "gap", "broken"}
+
+
+def test_requested_pages_alone_are_read(spark):
+    pages = _read(spark, None, requests='[["large", 2, 2], ["short", 0, 1], ["exact", 4, 3]]').select("installation_id", "skip").collect()
+    assert sorted(map(tuple, pages)) == [("exact", 4), ("large", 2), ("large", 4), ("short", 0)]
 
 
 def test_tenant_list_is_requested_with_the_login(monkeypatch):

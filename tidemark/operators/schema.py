@@ -45,6 +45,8 @@ def conform(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.transform(value, lambda x: conform(x, source.elementType, target.elementType))
     if isinstance(source, T.NullType):
         return F.lit(None).cast(target)
+    if isinstance(source, T.StringType) and isinstance(target, (T.StructType, T.ArrayType)):
+        return F.from_json(value, target, {"mode": "FAILFAST"})  # a field that is null in every record is inferred as text
     return value.cast(target)
 
 

@@ -16,7 +16,9 @@ or landed responses:
 A request that fails (non-200 status or a dropped connection) is resent up
 to ``tries`` times, waiting ``delay`` seconds and multiplying the wait by
 ``backoff`` each time.  When all tries fail, ``on_error='fail'`` (default)
-fails the task, and ``'skip'`` emits one error row and ends that tenant.
+fails the task, and with ``'skip'`` the page counts as lost and the next one
+follows, as long as the API answers any later page.  A 200 answer without a
+record array is not resent; its page is lost too.
 
 Credentials are read from the environment variables named by the
 ``user_env`` / ``password_env`` options; they never appear in code or plans.
@@ -48,6 +50,8 @@ from pyspark.sql.types import (
 )
 
 SOURCE_NAME = "tidemark_rest"
+# Steps, each twice as far as the last, in which a page that is answered is sought after a lost one.
+PROBES = 16
 
 PAGE_SCHEMA = StructType(
     [
@@ -141,13 +145,18 @@ def page_length(body: str, field: str = "value") -> int | None:
 
 
 class TenantPartition(InputPartition):
-    """One tenant's listing, or one creation-date range [created_from, created_until) of it."""
+    """One tenant's listing, or one creation-date range [created_from, created_until) of it,
+    from record ``start`` on for ``pages`` pages at most (None: to its end)."""
 
-    def __init__(self, tenant: str, created_from: str | None = None, created_until: str | None = None):
-        super().__init__((tenant, created_from, created_until))
+    def __init__(
+        self, tenant: str, created_from: str | None = None, created_until: str | None = None, start: int = 0, pages: int | None = None
+    ):
+        super().__init__((tenant, created_from, created_until, start, pages))
         self.tenant = tenant
         self.created_from = created_from
         self.created_until = created_until
+        self.start = start
+        self.pages = pages
 
 
 def date_ranges(boundaries: list[str]) -> list[tuple[str | None, str | None]]:
@@ -173,7 +182,10 @@ class RestPagesReader(DataSourceReader):
     def partitions(self):
         """One partition per tenant; tenants listed in ``split_tenants`` are split further
         into the creation-date ranges cut at ``created_boundaries``, so a tenant holding
-        a large share of the records pages in parallel instead of in one task."""
+        a large share of the records pages in parallel instead of in one task.
+        With ``requests``, one partition per requested run of pages."""
+        if self.options.get("requests"):
+            return [TenantPartition(t, start=start, pages=pages) for t, start, pages in json.loads(self.options["requests"])]
         split = set(filter(None, self.options.get("split_tenants", "").split(",")))
         bounds = [b for b in self.options.get("created_boundaries", "").split(",") if b]
         parts = []
@@ -201,51 +213,56 @@ class RestPagesReader(DataSourceReader):
             "Content-Type": "application/x-www-form-urlencoded",
             **login_headers(o),
         }
-        most_lost = int(o.get("max_lost_pages", "3"))
-        skip = lost = 0
-        while True:
-            url = page_url(
-                o["url"], entity, mode, since, skip, top, partition.created_from, partition.created_until
-            )
-            wait, attempt, length, last_error = delay, 0, None, None
-            while attempt < tries:
-                attempt += 1
+        def url(skip: int) -> str:
+            return page_url(o["url"], entity, mode, since, skip, top, partition.created_from, partition.created_until)
+
+        def answered_beyond(skip: int) -> int | None:
+            """A later page that the API answers, sought in doubling steps; None if it seems down."""
+            for step in range(PROBES):
+                try:
+                    if transport(url(skip + (top << step)), headers, timeout)[0] == 200:
+                        return skip + (top << step)
+                except OSError:
+                    pass
+            return None
+
+        skip, answered = partition.start, 0
+        end = None if partition.pages is None else skip + partition.pages * top
+        while end is None or skip < end:
+            wait, length, last_error = delay, None, None
+            for attempt in range(1, tries + 1):
                 try:
-                    status, body = transport(url, headers, timeout)
+                    status, body = transport(url(skip), headers, timeout)
+                    last_error = None if status == 200 else f"status {status}"
                 except OSError as exc:
                     status, body, last_error = None, None, repr(exc)
                 fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 if status == 200:
                     length = page_length(body)
-                if status == 200 and length is not None:
-                    yield (partition.tenant, entity, mode, run_at, skip, top, attempt, status, fetched, body, None)
-                    break
-                if status is not None:
-                    last_error = f"status {status}" if status != 200 else "response without a record array"
+                    last_error = "response without a record array" if length is None else None
                 yield (partition.tenant, entity, mode, run_at, skip, top, attempt, status, fetched, body, last_error)
+                if status == 200:
+                    break
                 if attempt < tries:
                     sleep(wait)
                     wait *= backoff
-            else:
-                message = f"{entity} page at {skip} for tenant {partition.tenant} failed {tries} times: {last_error}"
+            if length is None:
                 if on_error != "skip":
-                    raise RuntimeError(message)
-                # Later pages may still answer; a tenant is given up when its
-                # first page is lost, or several in a row.
-                lost += 1
-                if skip == 0 or lost >= most_lost:
-                    return
-                skip += top
-                continue
-            lost = 0
-            if length < top:
+                    raise RuntimeError(f"{entity} page at {skip} for tenant {partition.tenant} failed {attempt} times: {last_error}")
+                # The listing goes on after lost pages, however many, as long as the API answers any later one.
+                if skip >= answered:
+                    answered = answered_beyond(skip)
+                    if answered is None:
+                        return
+            elif length < top:
                 return
             skip += top
 
 
 class RestPagesSource(DataSource):
     """Options: url, entity, mode (all|latest), since, run_at, tenants (comma list)
-    or tenants_url, page_size, tries, delay, backoff, timeout, on_error (fail|skip), max_lost_pages,
+    or tenants_url, page_size, tries, delay, backoff, timeout, on_error (fail|skip),
+    requests (JSON list of [tenant, first record, number of pages]),
     user_env, password_env, split_tenants (comma list, '*' for all) with
     created_boundaries (comma list of ISO dates), transport, sleep."""
 
@@ -257,7 +274,8 @@ class RestPagesSource(DataSource):
         return PAGE_SCHEMA
 
     def reader(self, schema) -> RestPagesReader:
-        return RestPagesReader(dict(self.options), list_tenants(dict(self.options)))
+        options = dict(self.options)
+        return RestPagesReader(options, [] if options.get("requests") else list_tenants(options))
 
 
 def list_tenants(options: dict) -> list[str]:
