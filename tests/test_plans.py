@@ -41,4 +41,4 @@ def test_keep_latest_aggregates_before_the_shuffle(spark, sf001):
 
 def test_each_page_body_is_parsed_once(spark, sf001):
     plan = _plan(page_records(read_landed(spark, sf001, "api_pages")))
-    assert plan.count("parseJson(body") == 1
+    assert plan.count("parseJson(concat([, body") == 1

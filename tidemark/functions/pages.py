@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 RECORD_ARRAY_FIELD = "value"
 NOT_JSON = "not_json"
 NO_VALUE_ARRAY = "no_value_array"
+# Session setting under which the last of a JSON object's members with one name counts.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 # One VARIANT holds at most 128 MiB; larger bodies are read record by record.
 VARIANT_BYTES = 100 << 20
 
@@ -23,8 +25,18 @@ def _c(col: Column | str) -> Column:
 
 
 def parsed_body(body: Column | str = "body") -> Column:
-    """The body as a VARIANT; null when it is not JSON (truncated, empty, null)."""
-    return F.try_parse_json(_c(body))
+    """The body as a VARIANT; null when it is not JSON (truncated, empty, null, or followed by more text).
+
+    The parser stops at the end of a value, so the body is read as the only
+    element of an array, where more text shows.  A member name that occurs
+    twice is JSON if the session allows it (:data:`REPEATED_NAMES`).
+    """
+    text = _c(body)
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    single = F.filter(F.array(alone), lambda elements: F.size(elements) == 1)
+    blank = F.lit(" \t\r\n")
+    closed = ~F.ltrim(text, blank).startswith("{") | F.rtrim(text, blank).endswith("}")
+    return F.when(closed, F.try_element_at(F.try_element_at(single, F.lit(1)), F.lit(1)))
 
 
 def record_array(body: Column | str = "body", field: str = RECORD_ARRAY_FIELD) -> Column:

@@ -22,8 +22,10 @@ def annotate(pages: DataFrame) -> DataFrame:
 
     Each 200 body is parsed once; other statuses are not parsed at all.
     ``bad_reason`` is not_json or no_value_array for a 200 page without a
-    record array, and null otherwise.
+    record array, and null otherwise.  Sets the session to read objects that
+    repeat a member name.
     """
+    pages.sparkSession.conf.set(P.REPEATED_NAMES, "true")
     ok = F.col("status") == 200
     parsed = pages.withColumn("__parsed", F.when(ok, P.parsed_body("body"))).withColumn("__large", F.when(ok, P.large_body("body")))
     small = F.try_variant_get(F.col("__parsed"), P.field_path(P.RECORD_ARRAY_FIELD), "array<variant>")
