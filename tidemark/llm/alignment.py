@@ -33,7 +33,7 @@ FIRST_TOKENIZER, SECOND_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A single new line between words, a word of Latin letters, or anything up to the next space or new line after a word.
 CHUNKS = re.compile(r"\n(?=\S)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[., \n]|$)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # Memory for the chunks that a Python worker remembers, and chunks looked up in one go.
-REMEMBERED_BYTES, CHUNKS_AT_ONCE = 256 << 20, 1 << 15
+REMEMBERED_BYTES, CHUNKS_AT_ONCE = 192 << 20, 1 << 15
 # Id pairs whose counts every task holds; links of rarer pairs are looked up in a join.
 HELD_PAIRS = 1 << 18
 
