@@ -18,7 +18,7 @@ DROPPING = re.compile(f"[^{WHITE_SPACE}]+")
 # One word of Latin letters, perhaps after one space: a single piece to both files' split patterns.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Memory for the chunks that a Python worker remembers, with what Python needs for each.
-REMEMBERED_BYTES, BYTES_PER_CHUNK = 192 << 20, 200
+REMEMBERED_BYTES, BYTES_PER_CHUNK = 224 << 20, 150
 
 
 def byte_letters() -> dict[int, str]:
