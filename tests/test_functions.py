@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.predicates import changed_since
 from tidemark.functions.types import catalog_spark_type, type_label
 from tidemark.operators.normalize import drop_metadata, flatten, upper_names
-from tidemark.operators.pages import annotate, page_records, records_as_json
-from tidemark.operators.records import read_staged_records
+from tidemark.operators.pages import annotate, page_records
+from tidemark.operators.records import read_staged_records, stage_records
 from tidemark.sinks.staging import Staging
 
 # (data_type, udt_name, declared length, expected label)
@@ -61,8 +61,8 @@ def test_json_pages_unwrap_flatten_and_quarantine(spark, tmp_path):
     )
     reasons = {r["page_id"]: r["bad_reason"] for r in annotate(pages).collect()}
     assert reasons == {0: None, 1: None, 2: None, 3: "not_json", 4: "no_value_array"}
-    staging = Staging(spark, str(tmp_path / "records"), fmt="text")
-    staging.append(records_as_json(page_records(pages, page_columns=("page_id", "installation_id"))))
+    staging = Staging(spark, str(tmp_path / "records"))
+    stage_records(staging, page_records(pages, page_columns=("page_id", "installation_id")))
     records = read_staged_records(spark, staging).drop("__page_tenant")
     out = upper_names(flatten(drop_metadata(records, ["odata.etag"]), "."))
     rows = {r["ID"]: r for r in out.collect()}

@@ -138,17 +138,3 @@ def resolve_requests(pages: DataFrame, *more: Column) -> DataFrame:
         F.max_by("status", "attempt").alias("last_status"),
         *more,
     )
-
-
-def records_as_json(records: DataFrame, with_run: bool = False) -> DataFrame:
-    """Records as JSON lines for staging, each wrapped with its page's identity.
-
-    ``{"page": {"page_id": .., "installation_id": ..}, "record": {...}}`` keeps
-    the tenant of the page beside a record that may lack it; ``with_run``
-    adds the page's ``run_at``.
-    """
-    fields = ["page_id", "installation_id"] + (["run_at"] if with_run else [])
-    page = F.to_json(F.struct(*fields))
-    return records.select(
-        F.concat(F.lit('{"page":'), page, F.lit(',"record":'), F.to_json("record"), F.lit("}")).alias("value")
-    )

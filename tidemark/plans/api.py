@@ -436,12 +436,12 @@ LEFT JOIN cnt USING (installation_id, entity)
 def drop_metadata_columns(spark: SparkSession, folder: str, entity: str = "Codes") -> DataFrame:
     """Every field of an entity's records except the transport field ``odata.etag``.
 
-    Records are staged as JSON lines and read back with one inferred schema,
-    so every field of every page becomes a column; documented fields come
+    The staged records' common schema is gathered while they are written, so
+    every field of every page becomes a column; documented fields come
     first in the API's order.  Dates stay text.
     """
     pages = _pages(spark, folder).filter(F.col("entity") == entity)
-    staging = Staging(spark, new_run_folder(spark, "drop_metadata_columns") + "/staging", fmt="text")
+    staging = Staging(spark, new_run_folder(spark, "drop_metadata_columns") + "/staging")
     stage_records(staging, page_records(pages, page_columns=("page_id", "installation_id")))
     records = order_and_type(read_staged_records(spark, staging), LAYOUTS.get(entity))
     return drop_metadata(records.drop(PAGE_TENANT), [ETAG_FIELD])

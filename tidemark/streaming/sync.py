@@ -160,10 +160,10 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
     Bad pages go to the quarantine once each.  Versions that an earlier run
     has brought are left out; :func:`read_history` settles the rest.
     """
-    staging = ctx.staging(f"{spec.name}-{epoch_id}", fmt="text")
+    staging = ctx.staging(f"{spec.name}-{epoch_id}")
     try:
         staging_rows = stage_pages(staging, pages, with_run=True)
-        bad = staged_bad_pages(ctx.spark, staging, staging_rows)
+        bad = staged_bad_pages(staging, staging_rows)
         if bad is not None:
             quarantine_once(ctx, spec, bad)
         if staging_rows == 0:
