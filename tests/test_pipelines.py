@@ -229,6 +229,16 @@ def test_stream_equals_batch_on_landed_table(spark, sf0001):
     assert got == want
 
 
+def test_stream_of_a_table_landed_as_a_folder_of_files(spark, tmp_path):
+    from tidemark.streaming.jobs import sync_stream_pets
+
+    run, old, new = (dt.datetime(2024, 1, day) for day in (3, 1, 2))
+    rows = [(run, 1, old, old, "a"), (run, 1, old, new, "b"), (run, 2, old, None, "c")]
+    schema = "run_at timestamp_ntz, id long, inserted_at timestamp_ntz, updated_at timestamp_ntz, name string"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/pet_batches.parquet")
+    assert sorted(map(tuple, sync_stream_pets(spark, str(tmp_path)).select("ID", "NAME").collect())) == [(1, "b"), (2, "c")]
+
+
 def test_replay_report_matches_run_by_run_loop(spark, sf0001):
     batches = read_landed(spark, sf0001, "pet_batches")
     rows = [r.asDict() for r in batches.collect()]
