@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +118,21 @@ def test_infer_record_schema_matches_python_walk(spark, data_root):
     assert got == expected
 
 
+def test_infer_record_schema_hands_records_not_pages_to_python(spark, tmp_path):
+    """The responses are made up for the test."""
+    run = dt.datetime(2024, 1, 1)
+    bodies = ['{"value": [{"a": 1, "b": {"c": "x"}}, null, "{\\"a\\": 1}", {"a": "1", "d": [null], "e": null}]}', '{"value": [{"a": 2.5}]}', '{"value": [{"a": 1}']
+    pages = [(i, run + dt.timedelta(days=i), "latest", "Codes", "t", 0, 100, 1, 200, body) for i, body in enumerate(bodies)]
+    schema = "page_id long, run_at timestamp_ntz, mode string, entity string, installation_id string, skip long, top int, attempt int, status int, body string"
+    spark.createDataFrame(pages, schema).write.parquet(f"{tmp_path}/api_pages.parquet")
+    found = api.infer_record_schema(spark, str(tmp_path))
+    assert sorted((r.field, r.kinds, r.records, r.first_seen) for r in found.collect()) == [
+        ("a", ["number", "string"], 3, run), ("b.c", ["string"], 1, run), ("d", ["array"], 1, run)
+    ]
+    given = re.search(r"MapInPandas .*", found._jdf.queryExecution().optimizedPlan().toString())[0]
+    assert "record#" in given and "body#" not in given
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_version_rank_numbers_newest_first(spark, data_root, scale):
     folder = os.path.join(data_root, scale)

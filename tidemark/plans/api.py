@@ -447,9 +447,10 @@ def drop_metadata_columns(spark: SparkSession, folder: str, entity: str = "Codes
     return drop_metadata(records.drop(PAGE_TENANT), [ETAG_FIELD])
 
 
-def _json_kind_rows(batches):
-    """Flattened (field, kind) pairs of each record of each page; objects recurse, nulls are skipped."""
+def _json_kind_counts(batches):
+    """How many records of a batch hold each flattened field with each kind; objects recurse, nulls are skipped."""
     import json
+    from collections import Counter
 
     import pandas as pd
 
@@ -470,33 +471,28 @@ def _json_kind_rows(batches):
                 out.append((name, "array"))
 
     for pdf in batches:
-        entities, fields, kinds, runs = [], [], [], []
-        for entity, run_at, body in zip(pdf["entity"], pdf["run_at"], pdf["body"]):
-            for record in json.loads(body)["value"]:
-                if not isinstance(record, dict):
-                    continue
+        counts = Counter()
+        for entity, run_at, text in zip(pdf["entity"], pdf["run_at"], pdf["record"]):
+            record = json.loads(text) if text else None
+            if isinstance(record, dict):
                 pairs: list = []
                 walk("", record, pairs)
-                for field, kind in pairs:
-                    entities.append(entity)
-                    fields.append(field)
-                    kinds.append(kind)
-                    runs.append(run_at)
-        yield pd.DataFrame({"entity": entities, "field": fields, "kind": kinds, "run_at": runs})
+                counts.update((entity, run_at, field, kind) for field, kind in pairs)
+        found = pd.DataFrame(list(counts), columns=["entity", "run_at", "field", "kind"])
+        yield found.astype({"run_at": "datetime64[us]"}).assign(n=list(counts.values()))
 
 
 def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity, the flattened fields records carry, their JSON kinds, counts and first run.
 
-    Good pages are chosen JVM-side; each good page's body is then walked once
-    in Arrow batches on the executors (a small per-record helper); counting
-    and merging happen in Spark, with a partial aggregate before the shuffle.
+    Pages are cut into records JVM-side, so Python workers hold a batch of
+    records, never of whole pages.  Each batch is walked once and comes back
+    as counts, which Spark adds up.
     """
-    good = annotate(_pages(spark, folder)).filter(F.col("good")).select("entity", "run_at", "body")
-    kinds = good.mapInPandas(_json_kind_rows, "entity string, field string, kind string, run_at timestamp_ntz")
-    per_kind = kinds.groupBy("entity", "field", "kind").agg(
-        F.count(F.lit(1)).alias("n"), F.min("run_at").alias("first")
-    )
+    records = page_records(_pages(spark, folder), page_columns=("entity", "run_at"))
+    texts = records.select("entity", "run_at", F.to_json("record").alias("record"))
+    kinds = texts.mapInPandas(_json_kind_counts, "entity string, run_at timestamp_ntz, field string, kind string, n bigint")
+    per_kind = kinds.groupBy("entity", "field", "kind").agg(F.sum("n").alias("n"), F.min("run_at").alias("first"))
     return per_kind.groupBy("entity", "field").agg(
         F.array_sort(F.collect_list("kind")).alias("kinds"),
         F.sum("n").cast("bigint").alias("records"),
