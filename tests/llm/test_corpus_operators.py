@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -253,6 +254,22 @@ def test_classifiers_without_examples(spark, docs):
     assert {r.score for r in quality.score(docs, quality.fitted(docs, none)).collect()} == {0.5}
 
 
+def test_quality_is_learnt_from_all_pairs(spark):
+    """Made-up measures of two overlapping kinds of text."""
+    draw = np.random.default_rng(5)
+    labels = (np.arange(900) % 3 == 0).astype(int)
+    rows = draw.normal(size=(900, len(quality.measures(pa.array([""]))[0]))) + labels[:, None] * np.linspace(0, 0.8, 16)
+    examples = spark.createDataFrame([(int(label), row.tolist()) for label, row in zip(labels, rows, strict=True)], "label int, measures array<double>")
+    model = quality.fit(examples.repartition(5))
+    x, strengths = (rows - rows.mean(axis=0)) / rows.std(axis=0), model.strength(rows)
+    lose = 1 / (1 + np.exp(strengths[labels == 1][:, None] - strengths[labels == 0]))
+    slope = (lose.sum(axis=1) @ x[labels == 1] - lose.sum(axis=0) @ x[labels == 0]) / lose.size
+    assert np.abs(slope - quality.PENALTY * model.weights).max() < 2e-3
+    assert (strengths < model.threshold).sum() == 600
+    low, high = np.sort(strengths)[599:601]
+    assert model.threshold == pytest.approx((low + high) / 2, abs=1e-6)
+
+
 def test_digest_is_of_the_folded_text(spark):
     made = spark.createDataFrame([(1, "ÀB")], "doc_id long, text string")
     assert exact_dedup.exact_duplicates(made).first().digest == hashlib.sha256("Àb".encode()).hexdigest()
