@@ -158,7 +158,8 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
     """Take one micro-batch of page responses into the arrivals of a version history.
 
     Bad pages go to the quarantine once each.  Versions that an earlier run
-    has brought are left out; :func:`read_history` settles the rest.
+    has brought are left out; :func:`read_history` settles the rest.  The
+    first micro-batch creates the arrivals, even if it brings no records.
     """
     staging = ctx.staging(f"{spec.name}-{epoch_id}")
     try:
@@ -166,13 +167,13 @@ def merge_history(ctx: SyncContext, spec: TableSpec, pages: DataFrame, epoch_id:
         bad = staged_bad_pages(staging, staging_rows)
         if bad is not None:
             quarantine_once(ctx, spec, bad)
-        if staging_rows == 0:
+        arrivals = arrivals_table(ctx, spec)
+        if staging_rows == 0 and arrivals.exists():
             return
         staged = order_and_type(read_staged_records(ctx.spark, staging, with_run=True), spec.layout)
         normalized = normalize_records(staged, timestamps=spec.timestamps, metadata=spec.metadata_fields)
         normalized = normalized.withColumnRenamed(RUN.upper(), RUN)
         live = normalized.filter(col(spec.tombstone.upper()).isNull()) if spec.tombstone else normalized
-        arrivals = arrivals_table(ctx, spec)
         if not arrivals.exists():
             arrivals.create_empty(live.schema)
         arrivals.add_columns(live.schema)
