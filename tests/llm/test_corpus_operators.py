@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidemark.llm import bpe, exact_dedup, language_model, licenses, near_dedup, neighbours, packing, quality, token_files, toxicity
+from tidemark.llm import bpe, exact_dedup, language_model, library_tokens, licenses, near_dedup, neighbours, packing, quality, token_files, toxicity
 from tidemark.llm.tables import tokenizer_json
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -81,6 +82,26 @@ def test_packing_covers_every_token_once(docs, rows, empty):
     assert packing.pack(empty, file).count() == 0
 
 
+@pytest.mark.parametrize("keeps_space", [True, False])
+def test_words_with_signs_have_the_library_s_ids(keeps_space):
+    file = tokenizer_json(packing.TOKENIZER_FILE if keeps_space else token_files.TOKENIZER_FILE)
+    library, own = Tokenizer.from_str(file), library_tokens.ChunkIds(file, keeps_space)
+    draw = random.Random(3)
+    parts = ["a", "É", "ß", "I", " ", "  ", "\n", "'s", "'", ".", ",", "***", "!?", "<|endoftext|>", "|>", "=", "\u0338", "\u0301", "3", "_"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 10)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_remembered_chunks_take_bounded_memory():
+    own = library_tokens.ChunkIds(tokenizer_json(packing.TOKENIZER_FILE), True)
+    most = 0
+    for start in range(0, 900_000, 50_000):
+        own.encode(" ".join(map("{:x}".format, range(start, start + 50_000))))
+        most = max(most, sys.getsizeof(own) + sum(sys.getsizeof(chunk) + sys.getsizeof(ids) for chunk, ids in own.items()))
+    assert most < 100 << 20
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, tmp_path):
     file = tokenizer_json(token_files.TOKENIZER_FILE)
     library = Tokenizer.from_str(file)

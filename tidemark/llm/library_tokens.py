@@ -17,8 +17,10 @@ KEEPING = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 DROPPING = re.compile(f"[^{WHITE_SPACE}]+")
 # One word of Latin letters, perhaps after one space: a single piece to both files' split patterns.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Such a word and the ASCII punctuation that ends its chunk; both patterns cut between them.
+WORD_AND_SIGNS = re.compile(f"({ONE_WORD.pattern})([!-/:-@\\[-`{{-~]+)")
 # Memory for the chunks that a Python worker remembers, with what Python needs for each.
-REMEMBERED_BYTES, BYTES_PER_CHUNK = 224 << 20, 150
+REMEMBERED_BYTES, BYTES_PER_CHUNK = 96 << 20, 150
 
 
 def byte_letters() -> dict[int, str]:
@@ -48,8 +50,8 @@ class ChunkIds(dict):
         if self._size >= REMEMBERED_BYTES:
             self.clear()
             self._size = 0
-        if chunk[-1] in ".," and ONE_WORD.fullmatch(chunk, 0, len(chunk) - 1):
-            ids = self[chunk[:-1]] + self[chunk[-1]]
+        if parts := WORD_AND_SIGNS.fullmatch(chunk):
+            ids = self[parts[1]] + self[parts[2]]
         elif chunk[0] == "\n" and ONE_WORD.fullmatch(chunk, 1) and chunk[1] != " ":
             ids = self["\n"] + self[chunk[1:]]
         elif ONE_WORD.fullmatch(chunk):
